@@ -143,11 +143,44 @@ def profile(df: DataFrame, keys: Sequence[str] = (),
     plan = _Plan(df, keys, columns)
     if not plan.measured:
         raise ValueError("no column to measure")
+    return _fold(plan, frequency_table(df, keys, columns), df.sparkSession)
+
+
+def frequency_table(df: DataFrame, keys: Sequence[str] = (),
+                    columns: Sequence[str] | None = None) -> DataFrame:
+    """The profile's intermediate state: ``(_k..., _ord, _key, _n)``, the
+    number of rows holding each value key of each measured column.
+
+    Frequency tables of disjoint row sets combine by summing ``_n`` per
+    ``(_k..., _ord, _key)``, which is how a stream keeps an exact profile.
+    """
+    plan = _Plan(df, keys, columns)
     freq = (plan.long_values()
             .groupBy(*plan.key_names(), "_ref", "_key")
             .agg(F.count(F.lit(1)).alias("_n")))
-    ordinal = plan.ordinal_of(F.col("_ref")).alias("_ord")
-    freq = freq.select(*plan.key_names(), ordinal, "_key", "_n")
+    return freq.select(*plan.key_names(), plan.ordinal_of(F.col("_ref")).alias("_ord"),
+                       "_key", "_n")
+
+
+def merge_frequencies(*tables: DataFrame) -> DataFrame:
+    """Sum frequency tables of disjoint row sets."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    group = [c for c in out.columns if c != "_n"]
+    return out.groupBy(*group).agg(F.sum("_n").cast("long").alias("_n"))
+
+
+def profile_from_frequencies(freq: DataFrame, schema: T.StructType, keys: Sequence[str] = (),
+                             columns: Sequence[str] | None = None) -> DataFrame:
+    """The profile of a table with ``schema`` from its ``frequency_table``."""
+    spark = freq.sparkSession
+    empty = spark.createDataFrame([], schema)
+    plan = _Plan(empty, keys, columns)
+    return _fold(plan, freq, spark)
+
+
+def _fold(plan: _Plan, freq: DataFrame, spark) -> DataFrame:
     key = F.col("_key")
     n = F.col("_n")
     text = _text_of(plan, key, F.col("_ord"))
@@ -162,7 +195,7 @@ def profile(df: DataFrame, keys: Sequence[str] = (),
         distinct = distinct - F.when(F.col("_ord").isin(floats), both_zeros).otherwise(0)
 
     stats = (freq.groupBy(*plan.key_names(), "_ord").agg(
-        F.sum(n).alias("row_count"),
+        F.sum(n).cast("long").alias("row_count"),
         distinct.cast("long").alias("distinct_count"),
         F.sum(F.when(is_blank(text), n).otherwise(0)).cast("long").alias("blank_count"),
         F.sum(F.when(key.isNull(), n).otherwise(0)).cast("long").alias("null_count"),
@@ -171,10 +204,9 @@ def profile(df: DataFrame, keys: Sequence[str] = (),
         F.min(length).alias("min_length"),
     ))
 
-    if not keys:
+    if not plan.keys:
         # Keep one row per column even for an empty table.  The statistics
         # have at most one row per column, so broadcasting them is bounded.
-        spark = df.sparkSession
         cols = spark.createDataFrame([(i,) for i in plan.measured], "_ord int")
         stats = cols.join(F.broadcast(stats), "_ord", "left")
         stats = stats.fillna(0, subset=["row_count", "distinct_count", "blank_count",
@@ -198,11 +230,12 @@ def profile_column(df: DataFrame, column: str) -> DataFrame:
     return profile(df, columns=[column])
 
 
-def display_table(profiled: DataFrame) -> DataFrame:
+def display_table(profiled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A profile as nine text columns, as a report shows it (numeric_count
     is not shown).  Counts render as plain integers, percentages with one
-    decimal such as ``100.0``."""
+    decimal such as ``100.0``.  ``keep`` names extra columns to carry along."""
     return profiled.select(
+        *keep,
         F.col("column_name"),
         F.col("row_count").cast("string").alias("number_of_lines"),
         F.col("distinct_count").cast("string").alias("single_values"),

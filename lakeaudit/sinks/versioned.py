@@ -1,0 +1,72 @@
+"""Stored tables updated by replacing whole keys, safely and idempotently.
+
+A stored table is a folder of immutable versions ``<path>/v=<n>`` plus a
+commit log ``<path>/_commits``.  A new version is written completely before
+its commit record, so readers never see a half-written table, and rewriting
+version ``n`` from version ``n - 1`` gives the same result however often it is
+retried.  This is what lets streaming micro-batches and restartable batch
+jobs upsert without duplicates after a failure.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("version long").parquet(f"{self.path}/_commits")
+        except AnalysisException:
+            return None
+
+    def latest(self, before: int | None = None) -> int | None:
+        """Newest committed version (below ``before`` if given)."""
+        c = self._commits()
+        if c is None:
+            return None
+        if before is not None:
+            c = c.where(F.col("version") < before)
+        v = c.agg(F.max("version")).first()[0]
+        return None if v is None else int(v)
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/v={v}")
+
+    def commit(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as ``version`` and record the commit; returns it read back."""
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        (self.spark.createDataFrame([(version,)], "version long")
+         .write.mode("append").parquet(f"{self.path}/_commits"))
+        return self.read(version)
+
+    def upsert(self, updates: DataFrame, keys: Sequence[str], version: int | None = None,
+               replace_keys: DataFrame | None = None) -> DataFrame:
+        """New version = base rows whose keys are not replaced, plus ``updates``.
+
+        ``replace_keys`` (default: the keys of ``updates``) lists the keys
+        whose stored rows are dropped, so a key can also be emptied.  The base
+        is the newest commit before ``version``; with no base, ``updates``
+        alone form the table.
+        """
+        if version is None:
+            last = self.latest()
+            version = 0 if last is None else last + 1
+        base = self.read(self.latest(before=version))
+        if base is None:
+            new = updates
+        else:
+            drop = (replace_keys if replace_keys is not None else updates).select(*keys).distinct()
+            new = base.join(drop, list(keys), "left_anti").unionByName(updates)
+        return self.commit(new, version)
