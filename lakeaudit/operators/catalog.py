@@ -10,7 +10,7 @@ ordinal after the dataset's last footer column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeaudit.functions import paths as P
@@ -75,13 +75,21 @@ def schema_catalog(lake_files: DataFrame, file_columns: DataFrame,
             .groupBy(*CATALOG_KEYS).agg(F.min("ordinal").alias("ordinal")))
     if not with_partitions:
         return cols
-    last = cols.groupBy("project", "dataset_path").agg(F.max("ordinal").alias("_last"))
+    # Partition columns follow the dataset's last footer column.  A window
+    # over one dataset's catalog rows (one per column) places them, and
+    # datasets without footer rows get none.
     parts = (partition_columns(files)
-             .join(last, ["project", "dataset_path"])
-             .select(*CATALOG_KEYS,
-                     (F.col("_last") + 1 + F.col("pos")).cast("int").alias("ordinal")))
-    return (cols.unionByName(parts)
-            .groupBy(*CATALOG_KEYS).agg(F.min("ordinal").alias("ordinal")))
+             .select(*CATALOG_KEYS, F.lit(None).cast("int").alias("ordinal"),
+                     F.col("pos").alias("_pos")))
+    both = (cols.withColumn("_pos", F.lit(None).cast("int")).unionByName(parts)
+            .groupBy(*CATALOG_KEYS)
+            .agg(F.min("ordinal").alias("ordinal"), F.min("_pos").alias("_pos")))
+    w = Window.partitionBy("project", "dataset_path")
+    last = F.max("ordinal").over(w)
+    return (both.withColumn("_last", last)
+            .where(F.col("_last").isNotNull())
+            .select(*CATALOG_KEYS, F.coalesce(
+                F.col("ordinal"), F.col("_last") + 1 + F.col("_pos")).cast("int").alias("ordinal")))
 
 
 def latest_process_date(lake_files: DataFrame, file_columns: DataFrame,

@@ -160,14 +160,17 @@ def nested_dataset_discovery(lake_files: DataFrame, file_columns: DataFrame) ->
     cands = (direct.unionByName(via_data)
              .where(F.col("dir").isNotNull() & (F.col("dir") != ""))
              .distinct())
+    # Pair each candidate with itself and each directory above it.  A
+    # candidate is shadowed when one of the directories above it is a
+    # candidate too: a window over each directory tells whether it is one.
     segs = F.split(F.col("dir"), "/")
-    ancestors = cands.where(F.size(segs) > 1).select(
-        "project", "dir",
-        F.explode(F.transform(F.sequence(F.lit(1), F.size(segs) - 1),
-                              lambda k: F.array_join(F.slice(segs, 1, k), "/"))).alias("anc"))
-    shadowed = (ancestors.join(cands.select("project", F.col("dir").alias("anc")),
-                               ["project", "anc"], "left_semi")
-                .select("project", "dir").distinct())
-    return (cands.join(shadowed, ["project", "dir"], "left_anti")
+    levels = F.transform(F.sequence(F.lit(1), F.size(segs)),
+                         lambda k: F.array_join(F.slice(segs, 1, k), "/"))
+    pairs = cands.select("project", "dir", F.explode(levels).alias("anc"))
+    w = Window.partitionBy("project", "anc")
+    flagged = pairs.withColumn("_anc_is_dataset", F.bool_or(F.col("dir") == F.col("anc")).over(w))
+    shadow = F.bool_or(F.col("_anc_is_dataset") & (F.col("dir") != F.col("anc")))
+    return (flagged.groupBy("project", "dir").agg(shadow.alias("_shadowed"))
+            .where(~F.col("_shadowed"))
             .select("project", F.col("dir").alias("dataset_path"),
                     F.size(F.split(F.col("dir"), "/")).cast("int").alias("depth")))

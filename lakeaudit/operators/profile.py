@@ -60,6 +60,21 @@ REPORT_COLUMNS = ("column_name", "number_of_lines", "single_values", "empty_stri
                   "max_length", "min_length")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read by fewer tasks than the cluster has cores.
+
+    A large lake is scanned by many tasks already and is left as it is; a
+    table stored as one big row group would otherwise be unpivoted and
+    pre-aggregated by a single task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class _Plan:
     """Positional renaming of a table so awkward column names are safe."""
 
@@ -90,7 +105,7 @@ class _Plan:
     def long_values(self) -> DataFrame:
         """``(_k..., _ref, _key)``: one row per input row and measured column."""
         vals = [value_key(F.col(f"_c{i}"), self.types[i]).alias(f"_v{i}") for i in self.measured]
-        wide = self.positional.select(*self.key_cols(), *vals)
+        wide = spread(self.positional.select(*self.key_cols(), *vals))
         return wide.unpivot(self.key_names(), [f"_v{i}" for i in self.measured], "_ref", "_key")
 
     def ordinal_of(self, ref):
@@ -268,8 +283,9 @@ def approx_distinct_profile(df: DataFrame, rsd: float = 0.01,
                             exact_below: int = 200) -> DataFrame:
     """Exact row counts and approximate distinct counts of every column.
 
-    One pass computes a HyperLogLog++ sketch per column (null counted as one
-    value).  Columns whose estimate is below ``exact_below`` are then counted
+    The table is unpivoted and one HyperLogLog++ sketch is kept per column
+    (null counted as one value), so each aggregation buffer holds a single
+    sketch.  Columns whose estimate is below ``exact_below`` are then counted
     exactly in a second, narrow pass; their frequency tables are tiny by
     construction.  Output: ``(ordinal, column_name, row_count, approx_distinct)``.
     """
@@ -282,22 +298,24 @@ def approx_distinct_profile(df: DataFrame, rsd: float = 0.01,
             c = c + F.lit(0.0).cast(dt)   # -0.0 + 0.0 is 0.0
         return value_key(c, dt)
 
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i in range(len(fields)):
-        aggs.append((F.approx_count_distinct(norm(i), rsd)
-                     + F.max(F.col(f"_c{i}").isNull().cast("int"))).alias(f"d{i}"))
-    est = pos.agg(*aggs).collect()[0]     # one row: C + 1 numbers
-    rows = est["rows"]
-    small = [i for i in range(len(fields)) if est[f"d{i}"] < exact_below]
+    def long_form(cols):
+        return (pos.select(*[norm(i).alias(f"_v{i}") for i in cols])
+                .unpivot([], [f"_v{i}" for i in cols], "_ref", "_key"))
+
+    every = list(range(len(fields)))
+    est = {int(r["_ref"][2:]): r for r in long_form(every).groupBy("_ref").agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.approx_count_distinct("_key", rsd)
+         + F.max(F.col("_key").isNull().cast("int"))).alias("approx")).collect()}
+    rows = max([r["rows"] for r in est.values()], default=0)
+    small = [i for i in every if i in est and est[i]["approx"] < exact_below]
     exact = {}
     if small:
-        counted = (pos.select(*[norm(i).alias(f"_v{i}") for i in small])
-                   .unpivot([], [f"_v{i}" for i in small], "_ref", "_key")
-                   .groupBy("_ref", "_key").agg(F.lit(1).alias("_one"))
+        counted = (long_form(small).groupBy("_ref", "_key").agg(F.lit(1).alias("_one"))
                    .groupBy("_ref").count().collect())   # at most one row per column
         exact = {int(r["_ref"][2:]): r["count"] for r in counted}
     data = [(i, fields[i].name, int(rows),
-             float(exact.get(i, est[f"d{i}"] or 0)) if i in small else float(est[f"d{i}"] or 0))
-            for i in range(len(fields))]
+             float(exact[i] if i in exact else (est[i]["approx"] if i in est else 0)))
+            for i in every]
     return df.sparkSession.createDataFrame(
         data, "ordinal int, column_name string, row_count bigint, approx_distinct double")
