@@ -476,3 +476,12 @@ def streaming_profile_contact_events(spark: SparkSession, d: str) -> DataFrame:
     q = S.stream_profile(stream, f"{work}/state", f"{work}/checkpoint")
     q.awaitTermination()
     return S.read_stream_profile(spark, f"{work}/state", stream.schema).select(*PROFILE_COLUMNS)
+
+
+# ---- learned detection -----------------------------------------------------
+
+def learned_pii_column_classifier(spark: SparkSession, d: str) -> DataFrame:
+    """Score every lake column with a model learned from the business tables."""
+    from lakeaudit.operators.classifier import learned_pii_column_classifier as learn
+    lf, fc = _lake(spark, d)
+    return learn(_business(spark, d), lf, fc)
