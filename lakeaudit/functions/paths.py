@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCHEME_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*"
+_SCHEME_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?(?=/)"
+# Project roots may sit below a mount point (``/mnt/lake/projects/...``).
+_ROOT = r"^.*?/projects/"
 
 
 def _nonempty(c: Column) -> Column:
@@ -31,8 +33,8 @@ def clean_root(root: Column) -> Column:
 
 
 def project_of(path: Column) -> Column:
-    """The segment right after ``/projects/`` at the start of the path, else null."""
-    return _nonempty(F.regexp_extract(strip_authority(path), r"^/projects/([^/]+)", 1))
+    """The segment right after the first ``/projects/`` of the path, else null."""
+    return _nonempty(F.regexp_extract(strip_authority(path), _ROOT + r"([^/]+)", 1))
 
 
 def project_of_root(root: Column) -> Column:
@@ -44,7 +46,7 @@ def project_of_root(root: Column) -> Column:
 def path_tag(path: Column) -> Column:
     """``<zone>/<first directory below the zone>``, or ``<zone>/<file>`` for a
     file directly in the zone; null for shorter paths."""
-    m = r"^/projects/[^/]+/data/([^/]+)/([^/]+)"
+    m = _ROOT + r"[^/]+/data/([^/]+)/([^/]+)"
     p = strip_authority(path)
     return F.when(p.rlike(m), F.concat_ws("/", F.regexp_extract(p, m, 1),
                                           F.regexp_extract(p, m, 2)))
@@ -54,7 +56,7 @@ def below_zone(path: Column, zone: str | None = "clean") -> Column:
     """The part of a path below ``/projects/<p>/data/<zone>/``; null outside it."""
     z = "[^/]+" if zone is None else zone
     return _nonempty(F.regexp_extract(strip_authority(path),
-                                      rf"^/projects/[^/]+/data/{z}/(.+)$", 1))
+                                      _ROOT + rf"[^/]+/data/{z}/(.+)$", 1))
 
 
 def file_name(rel: Column) -> Column:

@@ -91,7 +91,8 @@ def labelled_columns(tables: Mapping[str, DataFrame], threshold: float = 0.5) ->
         stats = freq.groupBy("_ref").agg(
             F.sum(F.when(t != "", F.col("n")).otherwise(0)).alias("nonblank"),
             F.sum(F.when(pii, F.col("n")).otherwise(0)).alias("pii"),
-            F.min("v").alias("min_value"), F.max("v").alias("max_value"))
+            F.min(F.when(t != "", F.col("v"))).alias("min_value"),
+            F.max(F.when(t != "", F.col("v"))).alias("max_value"))
         meta = df.sparkSession.createDataFrame(
             [(f"_v{i}", f.name, type_name(f.dataType)) for i, f in enumerate(fields)],
             "_ref string, column_name string, data_type string")
@@ -105,11 +106,11 @@ def labelled_columns(tables: Mapping[str, DataFrame], threshold: float = 0.5) ->
     return out
 
 
-def fit_pii_classifier(labelled: DataFrame, num_features: int = 512):
+def fit_pii_classifier(labelled: DataFrame, num_features: int = 32):
     """A logistic-regression pipeline over name trigrams, type and value shapes."""
     tf = HashingTF(inputCol="tokens", outputCol="name_vec", numFeatures=num_features)
     va = VectorAssembler(inputCols=["name_vec", *SHAPE_COLUMNS], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.05)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
     return Pipeline(stages=[tf, va, lr]).fit(_features(labelled))
 
 
