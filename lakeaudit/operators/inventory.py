@@ -32,7 +32,12 @@ def listing_entries(lake_files: DataFrame, zone: str = "clean") -> DataFrame:
     rel_any = P.below_zone(fp, None)
     hidden = F.coalesce(P.has_hidden_dir(rel_any), F.lit(False))
     is_parquet = fp.endswith(".parquet")
-    return (lake_files.dropDuplicates(["file_path"])
+    # Repeated listing rows are copies; a deterministic aggregate keeps one
+    # and lets Spark reuse this exchange across the branches of a plan.
+    listed = (lake_files.groupBy("file_path")
+              .agg(F.max("size_bytes").alias("size_bytes"),
+                   F.max("modified_at").alias("modified_at")))
+    return (listed
             .select("file_path", "size_bytes", "modified_at",
                     P.project_of(fp).alias("project"),
                     rel.alias("rel_path"),
