@@ -26,10 +26,29 @@ def _to_date(text: Column) -> Column:
 
 
 def dataset_footers(files: DataFrame, file_columns: DataFrame) -> DataFrame:
-    """Footer rows of data files that belong to a dataset, with project and dataset."""
+    """Footer rows of data files that belong to a dataset, with project,
+    dataset and the file's path below the zone."""
     return (file_columns
             .join(files.where(F.col("dataset_path").isNotNull())
-                  .select("file_path", "project", "dataset_path"), "file_path"))
+                  .select("file_path", "project", "dataset_path", "rel_path"), "file_path"))
+
+
+def _load_dates(foot: DataFrame, date_column: str):
+    """Per footer row: the load date it evidences as a date (``_d``) or as
+    text (``_t``).  A row's file directory counts when the file holds rows;
+    the footer maximum counts on the rows of the load-date column."""
+    is_date_col = F.col("column_name") == date_column
+    from_dir = F.when(F.col("num_values") > 0,
+                      _to_date(P.partition_value(F.col("rel_path"), date_column)))
+    from_stats = F.when(is_date_col & (F.col("data_type") == "DateType"),
+                        _to_date(F.col("max_value")))
+    as_text = F.when(is_date_col & (F.col("data_type") != "DateType"), F.col("max_value"))
+    return F.greatest(from_dir, from_stats).alias("_d"), as_text.alias("_t")
+
+
+def _as_text(d, t):
+    """Greatest of a date and a text load date, as text."""
+    return F.greatest(d.cast("string"), t)
 
 
 def _partition_type(values: Column) -> Column:
@@ -61,35 +80,51 @@ def partition_columns(files: DataFrame) -> DataFrame:
                  F.min("p.pos").alias("pos")))
 
 
+def _catalog(lake_files: DataFrame, file_columns: DataFrame, date_column: str) -> DataFrame:
+    """Catalog rows with ordinals and each dataset's latest load date.
+
+    One join of footers to data files feeds one aggregation by catalog key;
+    partition columns are added from the data files' directories.  A window
+    over each dataset's catalog rows (one per column, so small) then places
+    partition columns after the last footer column and spreads the
+    dataset's latest load date over its rows.
+    """
+    files = data_files(lake_files)
+    foot = dataset_footers(files, file_columns)
+    d, t = _load_dates(foot, date_column)
+    rows = foot.select(*CATALOG_KEYS, "ordinal", F.lit(None).cast("int").alias("_pos"), d, t)
+    parts = partition_columns(files).select(
+        *CATALOG_KEYS, F.lit(None).cast("int").alias("ordinal"), F.col("pos").alias("_pos"),
+        F.lit(None).cast("date").alias("_d"), F.lit(None).cast("string").alias("_t"))
+    agg = (rows.unionByName(parts).groupBy(*CATALOG_KEYS)
+           .agg(F.min("ordinal").alias("ordinal"), F.min("_pos").alias("_pos"),
+                F.max("_d").alias("_d"), F.max("_t").alias("_t")))
+    w = Window.partitionBy("project", "dataset_path")
+    placed = agg.select(*CATALOG_KEYS, "ordinal", "_pos",
+                        F.max("ordinal").over(w).alias("_last"),
+                        F.max("_d").over(w).alias("_dd"), F.max("_t").over(w).alias("_dt"))
+    # Datasets without footer rows have no catalog, partition directories or not.
+    return (placed.where(F.col("_last").isNotNull())
+            .select(*CATALOG_KEYS,
+                    F.coalesce(F.col("ordinal"), F.col("_last") + 1 + F.col("_pos"))
+                    .cast("int").alias("ordinal"),
+                    _as_text(F.col("_dd"), F.col("_dt")).alias("last_process_date")))
+
+
 def schema_catalog(lake_files: DataFrame, file_columns: DataFrame,
                    with_partitions: bool = True) -> DataFrame:
     """One row per column of every dataset, Spark type names in Scala spelling.
 
     Columns: ``project, dataset_path, column_name, data_type, ordinal`` where
-    ordinal is the smallest footer position of that column and type.
-    Datasets without readable files have no rows; files directly in a zone
-    belong to no dataset and are not catalogued.
+    ordinal is the smallest footer position of that column and type;
+    partition columns (with their inferred type) follow the last footer
+    column.  Datasets without readable files have no rows; files directly in
+    a zone belong to no dataset and are not catalogued.
     """
-    files = data_files(lake_files)
-    cols = (dataset_footers(files, file_columns)
-            .groupBy(*CATALOG_KEYS).agg(F.min("ordinal").alias("ordinal")))
     if not with_partitions:
-        return cols
-    # Partition columns follow the dataset's last footer column.  A window
-    # over one dataset's catalog rows (one per column) places them, and
-    # datasets without footer rows get none.
-    parts = (partition_columns(files)
-             .select(*CATALOG_KEYS, F.lit(None).cast("int").alias("ordinal"),
-                     F.col("pos").alias("_pos")))
-    both = (cols.withColumn("_pos", F.lit(None).cast("int")).unionByName(parts)
-            .groupBy(*CATALOG_KEYS)
-            .agg(F.min("ordinal").alias("ordinal"), F.min("_pos").alias("_pos")))
-    w = Window.partitionBy("project", "dataset_path")
-    last = F.max("ordinal").over(w)
-    return (both.withColumn("_last", last)
-            .where(F.col("_last").isNotNull())
-            .select(*CATALOG_KEYS, F.coalesce(
-                F.col("ordinal"), F.col("_last") + 1 + F.col("_pos")).cast("int").alias("ordinal")))
+        return (dataset_footers(data_files(lake_files), file_columns)
+                .groupBy(*CATALOG_KEYS).agg(F.min("ordinal").alias("ordinal")))
+    return _catalog(lake_files, file_columns, DATE_COLUMN).drop("last_process_date")
 
 
 def latest_process_date(lake_files: DataFrame, file_columns: DataFrame,
@@ -102,38 +137,22 @@ def latest_process_date(lake_files: DataFrame, file_columns: DataFrame,
     is compared as text, the way the column itself sorts.
     """
     files = data_files(lake_files)
-    return dataset_freshness(files, file_columns, date_column)
-
-
-def dataset_freshness(files: DataFrame, file_columns: DataFrame,
-                      date_column: str = DATE_COLUMN) -> DataFrame:
     datasets = (files.where(F.col("dataset_path").isNotNull())
                 .select("project", "dataset_path").distinct())
-    loaded = footer_files(file_columns).where(F.col("num_values") > 0).select("file_path")
-    from_dirs = (files.where(F.col("dataset_path").isNotNull())
-                 .join(loaded, "file_path", "left_semi")
-                 .select("project", "dataset_path",
-                         _to_date(P.partition_value(F.col("rel_path"), date_column)).alias("d"),
-                         F.lit(None).cast("string").alias("t")))
-    stats = (dataset_footers(files, file_columns.where(F.col("column_name") == date_column))
-             .select("project", "dataset_path",
-                     F.when(F.col("data_type") == "DateType",
-                            _to_date(F.col("max_value"))).alias("d"),
-                     F.when(F.col("data_type") != "DateType", F.col("max_value")).alias("t")))
-    latest = (from_dirs.unionByName(stats)
+    foot = dataset_footers(files, file_columns)
+    d, t = _load_dates(foot, date_column)
+    latest = (foot.select("project", "dataset_path", d, t)
               .groupBy("project", "dataset_path")
-              .agg(F.max("d").alias("d"), F.max("t").alias("t")))
+              .agg(F.max("_d").alias("_d"), F.max("_t").alias("_t")))
     return (datasets.join(latest, ["project", "dataset_path"], "left")
             .select("project", "dataset_path",
-                    F.greatest(F.col("d").cast("string"), F.col("t")).alias("last_process_date")))
+                    _as_text(F.col("_d"), F.col("_t")).alias("last_process_date")))
 
 
 def catalog_with_freshness(lake_files: DataFrame, file_columns: DataFrame,
                            date_column: str = DATE_COLUMN) -> DataFrame:
     """The schema catalog with each dataset's latest load date on every row."""
-    cat = schema_catalog(lake_files, file_columns)
-    fresh = latest_process_date(lake_files, file_columns, date_column)
-    return cat.join(fresh, ["project", "dataset_path"], "left")
+    return _catalog(lake_files, file_columns, date_column)
 
 
 def manifest_projects(roots: DataFrame, zone: str = "clean", distinct: bool = True) -> DataFrame:
