@@ -30,19 +30,18 @@ def listing_entries(lake_files: DataFrame, zone: str = "clean") -> DataFrame:
     fp = F.col("file_path")
     rel = P.below_zone(fp, zone)
     rel_any = P.below_zone(fp, None)
-    hidden = F.coalesce(P.has_hidden_dir(rel_any), F.lit(False))
-    is_parquet = fp.endswith(".parquet")
-    # Repeated listing rows are copies; a deterministic aggregate keeps one
-    # and lets Spark reuse this exchange across the branches of a plan.
-    listed = (lake_files.groupBy("file_path")
-              .agg(F.max("size_bytes").alias("size_bytes"),
-                   F.max("modified_at").alias("modified_at")))
+    # Repeated listing rows are copies; one row per path is kept.  The path
+    # fields are computed inside that aggregation: once per file, and opaque
+    # to constraint inference, so joins on file_path do not copy these
+    # regular expressions onto the (much larger) footer table.
+    listed = (lake_files.groupBy("file_path").agg(
+        F.max("size_bytes").alias("size_bytes"),
+        F.max("modified_at").alias("modified_at"),
+        F.max(P.project_of(fp)).alias("project"),
+        F.max(rel).alias("rel_path"),
+        F.max(F.coalesce(P.has_hidden_dir(rel_any), F.lit(False))).alias("hidden"),
+        F.max(fp.endswith(".parquet")).alias("is_parquet")))
     return (listed
-            .select("file_path", "size_bytes", "modified_at",
-                    P.project_of(fp).alias("project"),
-                    rel.alias("rel_path"),
-                    hidden.alias("hidden"),
-                    is_parquet.alias("is_parquet"))
             .withColumn("is_data", F.col("rel_path").isNotNull() & F.col("is_parquet")
                         & (F.col("size_bytes") > 0) & ~F.col("hidden"))
             .withColumn("dataset_path", P.dataset_of(F.col("rel_path"))))
