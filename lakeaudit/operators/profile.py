@@ -103,13 +103,12 @@ class _Plan:
         return [f"_k{j}" for j in range(len(self.key_idx))]
 
     def long_values(self) -> DataFrame:
-        """``(_k..., _ref, _key)``: one row per input row and measured column."""
+        """``(_k..., _ord, _key)``: one row per input row and measured column."""
         vals = [value_key(F.col(f"_c{i}"), self.types[i]).alias(f"_v{i}") for i in self.measured]
         wide = spread(self.positional.select(*self.key_cols(), *vals))
-        return wide.unpivot(self.key_names(), [f"_v{i}" for i in self.measured], "_ref", "_key")
-
-    def ordinal_of(self, ref):
-        return F.substring(ref, 3, 10).cast("int")
+        pairs = [x for i in self.measured for x in (F.lit(i), F.col(f"_v{i}"))]
+        return wide.select(*self.key_names(),
+                           F.stack(F.lit(len(self.measured)), *pairs).alias("_ord", "_key"))
 
     def name_of(self, ordinal):
         return F.get(F.array(*[F.lit(n) for n in self.names]), ordinal)
@@ -129,9 +128,9 @@ def value_frequencies(df: DataFrame, keys: Sequence[str] = (),
     if not plan.measured:
         raise ValueError("no column to measure")
     freq = (plan.long_values()
-            .groupBy(*plan.key_names(), "_ref", "_key")
+            .groupBy(*plan.key_names(), "_ord", "_key")
             .agg(F.count(F.lit(1)).alias("n")))
-    ordinal = plan.ordinal_of(F.col("_ref"))
+    ordinal = F.col("_ord")
     text = _text_of(plan, F.col("_key"), ordinal)
     return freq.select(*plan.restore_keys(), ordinal.alias("ordinal"),
                        plan.name_of(ordinal).alias("column_name"),
@@ -170,11 +169,9 @@ def frequency_table(df: DataFrame, keys: Sequence[str] = (),
     ``(_k..., _ord, _key)``, which is how a stream keeps an exact profile.
     """
     plan = _Plan(df, keys, columns)
-    freq = (plan.long_values()
-            .groupBy(*plan.key_names(), "_ref", "_key")
+    return (plan.long_values()
+            .groupBy(*plan.key_names(), "_ord", "_key")
             .agg(F.count(F.lit(1)).alias("_n")))
-    return freq.select(*plan.key_names(), plan.ordinal_of(F.col("_ref")).alias("_ord"),
-                       "_key", "_n")
 
 
 def merge_frequencies(*tables: DataFrame) -> DataFrame:
@@ -196,13 +193,20 @@ def profile_from_frequencies(freq: DataFrame, schema: T.StructType, keys: Sequen
 
 
 def _fold(plan: _Plan, freq: DataFrame, spark) -> DataFrame:
+    if not plan.keys:
+        # One zero-count row per column keeps every column in the result,
+        # even for an empty table (zero counts, null lengths).
+        seeds = spark.createDataFrame([(i, None, 0) for i in plan.measured],
+                                      "_ord int, _key string, _n long")
+        freq = freq.select("_ord", "_key", F.col("_n").cast("long")).unionByName(seeds)
     key = F.col("_key")
     n = F.col("_n")
+    seen = n > 0
     text = _text_of(plan, key, F.col("_ord"))
-    length = text_length(text)
+    length = F.when(seen, text_length(text))
 
     floats = [i for i in plan.measured if is_float_type(plan.types[i])]
-    distinct = F.count(F.lit(1))
+    distinct = F.count(F.when(seen, F.lit(1)))
     if floats:
         # -0.0 and 0.0 are one native value but two texts.
         both_zeros = (F.max(F.when(key == "-0.0", 1).otherwise(0))
@@ -219,14 +223,6 @@ def _fold(plan: _Plan, freq: DataFrame, spark) -> DataFrame:
         F.min(length).alias("min_length"),
     ))
 
-    if not plan.keys:
-        # Keep one row per column even for an empty table.  The statistics
-        # have at most one row per column, so broadcasting them is bounded.
-        cols = spark.createDataFrame([(i,) for i in plan.measured], "_ord int")
-        stats = cols.join(F.broadcast(stats), "_ord", "left")
-        stats = stats.fillna(0, subset=["row_count", "distinct_count", "blank_count",
-                                        "null_count", "numeric_count"])
-
     rows = F.col("row_count")
     return stats.select(
         *plan.restore_keys(),
