@@ -376,6 +376,13 @@ def project_catalog(spark: SparkSession, d: str, project: str = "alpha") -> Data
     return plans.project_catalog(spark, lf, fc, project, new_work_dir(spark, "project_catalog"))
 
 
+def manifest_catalog(spark: SparkSession, d: str) -> DataFrame:
+    """Per-project text reports of dataset columns and types, from the manifest table."""
+    lf, fc = _lake(spark, d)
+    return plans.manifest_catalog(spark, _roots(spark, d), lf, fc,
+                                  new_work_dir(spark, "manifest_reports"))
+
+
 def sensitivity_report_by_project(spark: SparkSession, d: str) -> DataFrame:
     """Per-project text reports of columns with the anonymise flag."""
     lf, fc = _lake(spark, d)

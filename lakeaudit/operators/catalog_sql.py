@@ -218,3 +218,71 @@ SELECT project, dataset_path, column_name, data_type,
        CASE WHEN a THEN 'added' ELSE 'removed' END AS change
 FROM pairs JOIN sides USING (project, dataset_path)
 WHERE a <> b"""
+
+_FLAGGED = """
+flagged AS (
+  SELECT c.*, bool_or(c.column_name IN ('mobile_', 'email', 'nom'))
+                OVER (PARTITION BY c.project, c.dataset_path) AS is_sensitive
+  FROM catalog c),
+with_dates AS (
+  SELECT c.*, f.last_process_date FROM catalog c LEFT JOIN freshness f USING (project, dataset_path))
+"""
+
+STREAMING_CATALOG = "WITH" + DATA_FILES_CTE + """
+SELECT project, dataset_path, column_name, data_type,
+       bool_or(column_name IN ('mobile_', 'email', 'nom'))
+         OVER (PARTITION BY project, dataset_path) AS is_sensitive
+FROM footer_catalog"""
+
+STREAMING_FRESHNESS = LATEST_PROCESS_DATE
+
+STREAMING_SENSITIVE_FILE_ALERTS = r"""
+SELECT file_path, list_sort(list_distinct(list(column_name))) AS columns
+FROM file_columns
+WHERE (contains(column_name, 'mobile_') OR contains(column_name, 'email')
+       OR contains(column_name, 'nom'))
+  AND NOT coalesce(regexp_matches(
+        regexp_extract(regexp_replace(file_path, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', ''),
+                       '^/projects/[^/]+/data/[^/]+/(.+)$', 1), '(^|/)[_.][^/]*/'), false)
+GROUP BY file_path"""
+
+INCREMENTAL_CATALOG_REFRESH = "WITH" + DATA_FILES_CTE + """
+SELECT project, dataset_path, column_name, data_type FROM footer_catalog"""
+
+PROJECT_CATALOG = "WITH" + DATA_FILES_CTE + "," + _FLAGGED + """
+SELECT project, dataset_path, ordinal, column_name, data_type, last_process_date
+FROM with_dates WHERE project = 'alpha'"""
+
+CATALOG_CSV_EXPORT = "WITH" + DATA_FILES_CTE + "," + _FLAGGED + """
+SELECT project || '/' || dataset_path AS files_path, column_name, data_type,
+       last_process_date AS ldm_process_date
+FROM with_dates"""
+
+CATALOG_TEXT_EXPORT = "WITH" + DATA_FILES_CTE + "," + _FLAGGED + """
+SELECT '(' || project || '/' || dataset_path || ',' || column_name || ',' || data_type || ','
+       || CASE WHEN is_sensitive THEN 'true' ELSE 'false' END || ')' AS line
+FROM flagged"""
+
+SENSITIVITY_REPORT_BY_PROJECT = "WITH" + DATA_FILES_CTE + "," + _FLAGGED + """
+SELECT project, '(' || dataset_path || ',' || column_name || ',' || data_type || ','
+       || CASE WHEN is_sensitive THEN 'true' ELSE 'false' END || ')' AS line
+FROM flagged WHERE project IN (SELECT project FROM manifest_projects)"""
+
+MANIFEST_CATALOG = "WITH" + DATA_FILES_CTE + """
+SELECT project, '(' || dataset_path || ',' || column_name || ',' || data_type || ')' AS line
+FROM catalog WHERE project IN (SELECT project FROM manifest_projects)"""
+
+RESUME_LAKE_CATALOG = "WITH" + DATA_FILES_CTE + "," + _FLAGGED + """
+SELECT project, dataset_path, ordinal, column_name, data_type, last_process_date,
+       false AS is_error
+FROM with_dates WHERE project IN (SELECT project FROM manifest_projects)
+UNION ALL
+SELECT DISTINCT m.project, NULL, NULL::INTEGER, NULL, NULL, NULL, true
+FROM manifest_projects m
+WHERE NOT EXISTS (SELECT 1 FROM q WHERE starts_with(q.np, m.root || '/'))
+UNION ALL
+SELECT DISTINCT d.project, d.dataset_path, NULL::INTEGER, NULL, NULL, NULL, true
+FROM data_files d
+WHERE d.dataset_path IS NOT NULL
+  AND d.project IN (SELECT project FROM manifest_projects)
+  AND NOT EXISTS (SELECT 1 FROM readable r WHERE r.file_path = d.file_path)"""

@@ -104,11 +104,13 @@ class _Plan:
 
     def long_values(self) -> DataFrame:
         """``(_k..., _ord, _key)``: one row per input row and measured column."""
-        vals = [value_key(F.col(f"_c{i}"), self.types[i]).alias(f"_v{i}") for i in self.measured]
-        wide = spread(self.positional.select(*self.key_cols(), *vals))
-        pairs = [x for i in self.measured for x in (F.lit(i), F.col(f"_v{i}"))]
-        return wide.select(*self.key_names(),
-                           F.stack(F.lit(len(self.measured)), *pairs).alias("_ord", "_key"))
+        # Spread native values (smaller than their text) before casting.
+        native = spread(self.positional.select(
+            *self.key_cols(), *[F.col(f"_c{i}") for i in self.measured]))
+        pairs = [x for i in self.measured
+                 for x in (F.lit(i), value_key(F.col(f"_c{i}"), self.types[i]))]
+        return native.select(*self.key_names(),
+                             F.stack(F.lit(len(self.measured)), *pairs).alias("_ord", "_key"))
 
     def name_of(self, ordinal):
         return F.get(F.array(*[F.lit(n) for n in self.names]), ordinal)

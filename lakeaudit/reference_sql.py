@@ -34,6 +34,16 @@ def all_reference_sql() -> dict[str, str]:
         "stale_datasets": C.STALE_DATASETS,
         "schema_drift_report": C.SCHEMA_DRIFT_REPORT,
         "catalog_changes_since": C.CATALOG_CHANGES_SINCE,
+        "streaming_catalog": C.STREAMING_CATALOG,
+        "streaming_freshness": C.STREAMING_FRESHNESS,
+        "streaming_sensitive_file_alerts": C.STREAMING_SENSITIVE_FILE_ALERTS,
+        "incremental_catalog_refresh": C.INCREMENTAL_CATALOG_REFRESH,
+        "project_catalog": C.PROJECT_CATALOG,
+        "catalog_csv_export": C.CATALOG_CSV_EXPORT,
+        "catalog_text_export": C.CATALOG_TEXT_EXPORT,
+        "sensitivity_report_by_project": C.SENSITIVITY_REPORT_BY_PROJECT,
+        "manifest_catalog": C.MANIFEST_CATALOG,
+        "resume_lake_catalog": C.RESUME_LAKE_CATALOG,
         "row_counts": P.ROW_COUNTS,
         "distinct_counts": P.DISTINCT_COUNTS,
         "blank_counts": P.BLANK_COUNTS,
