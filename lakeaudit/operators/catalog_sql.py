@@ -286,3 +286,24 @@ FROM data_files d
 WHERE d.dataset_path IS NOT NULL
   AND d.project IN (SELECT project FROM manifest_projects)
   AND NOT EXISTS (SELECT 1 FROM readable r WHERE r.file_path = d.file_path)"""
+
+NESTED_DATASET_DISCOVERY = "WITH" + DATA_FILES_CTE + r""",
+rf AS (SELECT d.project, d.dir,
+              regexp_replace(d.dir, '(^|/)[^/]*=[^/]*(/[^/]*=[^/]*)*$', '') AS stripped
+       FROM data_files d JOIN readable r USING (file_path)),
+cands AS (
+  SELECT DISTINCT project, dir AS ds FROM rf WHERE dir <> ''
+  UNION
+  SELECT DISTINCT project, regexp_replace(stripped, '(^|/)data$', '') FROM rf
+  WHERE regexp_matches(stripped, '(^|/)data$'))
+SELECT project, ds AS dataset_path, len(string_split(ds, '/'))::INTEGER AS depth
+FROM cands c
+WHERE ds <> '' AND NOT EXISTS (
+  SELECT 1 FROM cands a WHERE a.project = c.project AND a.ds <> ''
+    AND starts_with(c.ds, a.ds || '/'))"""
+
+PROJECT_FROM_PATH = r"""
+SELECT root, CASE WHEN starts_with(p, '/projects/') THEN nullif(split_part(p, '/', 3), '') END
+         AS project
+FROM (SELECT root, regexp_replace(trim(root), '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', '') AS p
+      FROM project_roots)"""

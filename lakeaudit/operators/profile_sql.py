@@ -134,7 +134,7 @@ SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count,
 FROM {t}""" for t in ("contact_events", "gift_receipts"))
 
 UNHASHED_EMAIL_QUARANTINE = """
-SELECT * FROM contact_events
+SELECT * REPLACE (timezone('UTC', ldm_anonymized_at) AS ldm_anonymized_at) FROM contact_events
 WHERE email IS NOT NULL AND NOT regexp_full_match(email, '[0-9a-f]{64}')"""
 
 COLUMN_VALUE_FREQUENCIES = "\nUNION ALL\n".join(
@@ -173,3 +173,19 @@ SELECT '{t}' AS table_name, '{c}' AS column_name,
 FROM (SELECT {_TRIMMED} AS tv
       FROM (SELECT "{c}" AS v FROM {t}))""" for t in _BUSINESS
     for c, k in TABLE_COLUMNS[t] if k == "s")
+
+PROFILE_HISTORY_UPSERT = PROFILE_BY_LOAD_DATE
+
+
+def _display(profile_sql: str) -> str:
+    return f"""
+SELECT column_name, row_count::VARCHAR AS number_of_lines,
+       distinct_count::VARCHAR AS single_values, blank_count::VARCHAR AS empty_string_values,
+       null_count::VARCHAR AS null_values, printf('%.1f', pct_filled) AS percentage_of_filled,
+       printf('%.1f', pct_numeric) AS percentage_of_numeric,
+       max_length::VARCHAR AS max_length, min_length::VARCHAR AS min_length
+FROM ({profile_sql})"""
+
+
+PROFILE_DISPLAY_TABLE = _display(PROFILE_POSTAL_RETURNS)
+PROFILE_REPORT_EXPORT = _display(PROFILE_CONTACT_EVENTS)

@@ -44,6 +44,11 @@ def all_reference_sql() -> dict[str, str]:
         "sensitivity_report_by_project": C.SENSITIVITY_REPORT_BY_PROJECT,
         "manifest_catalog": C.MANIFEST_CATALOG,
         "resume_lake_catalog": C.RESUME_LAKE_CATALOG,
+        "nested_dataset_discovery": C.NESTED_DATASET_DISCOVERY,
+        "project_from_path": C.PROJECT_FROM_PATH,
+        "profile_history_upsert": P.PROFILE_HISTORY_UPSERT,
+        "profile_display_table": P.PROFILE_DISPLAY_TABLE,
+        "profile_report_export": P.PROFILE_REPORT_EXPORT,
         "row_counts": P.ROW_COUNTS,
         "distinct_counts": P.DISTINCT_COUNTS,
         "blank_counts": P.BLANK_COUNTS,
