@@ -102,6 +102,18 @@ def catalog_changes_since(spark: SparkSession, d: str, cutoff: str = "2022-01-01
     return catalog.catalog_changes_since(lf, fc, cutoff)
 
 
+def dataset_row_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Rows of every dataset from footer row counts, without reading data."""
+    lf, fc = _lake(spark, d)
+    return catalog.dataset_row_counts(lf, fc)
+
+
+def footer_null_rates(spark: SparkSession, d: str) -> DataFrame:
+    """Null share of every dataset column from footer statistics."""
+    lf, fc = _lake(spark, d)
+    return catalog.footer_null_rates(lf, fc)
+
+
 # ---- inventory -------------------------------------------------------------
 
 def project_from_uri(spark: SparkSession, d: str) -> DataFrame:

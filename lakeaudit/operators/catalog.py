@@ -238,3 +238,36 @@ def catalog_changes_since(lake_files: DataFrame, file_columns: DataFrame,
     return (pairs.join(sides, ["project", "dataset_path"])
             .select(*CATALOG_KEYS, change.alias("change"))
             .where(F.col("change").isNotNull()))
+
+
+def dataset_row_counts(lake_files: DataFrame, file_columns: DataFrame) -> DataFrame:
+    """Rows held by every dataset, from footer row counts (no data is read).
+
+    Columns: ``project, dataset_path, readable_files, row_count`` where each
+    readable data file contributes its footer row count once.
+    """
+    per_file = (dataset_footers(data_files(lake_files), file_columns)
+                .groupBy("project", "dataset_path", "file_path")
+                .agg(F.max("num_values").alias("n")))
+    return (per_file.groupBy("project", "dataset_path")
+            .agg(F.count(F.lit(1)).alias("readable_files"),
+                 F.sum("n").cast("long").alias("row_count")))
+
+
+def footer_null_rates(lake_files: DataFrame, file_columns: DataFrame) -> DataFrame:
+    """Completeness of every dataset column from footer null counts.
+
+    Columns: ``project, dataset_path, column_name, data_type, files,
+    files_without_stats, row_count, null_count, pct_null``.  Files whose
+    footer kept no null count (binary and nested columns) are counted in
+    ``files_without_stats`` and left out of the rates.
+    """
+    from lakeaudit.functions.text import percent
+    foot = dataset_footers(data_files(lake_files), file_columns)
+    has = F.col("null_count").isNotNull()
+    out = (foot.groupBy(*CATALOG_KEYS).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum((~has).cast("long")).alias("files_without_stats"),
+        F.sum(F.when(has, F.col("num_values"))).cast("long").alias("row_count"),
+        F.sum(F.when(has, F.col("null_count"))).cast("long").alias("null_count")))
+    return out.withColumn("pct_null", percent(F.col("null_count"), F.col("row_count")))

@@ -307,3 +307,19 @@ SELECT root, CASE WHEN starts_with(p, '/projects/') THEN nullif(split_part(p, '/
          AS project
 FROM (SELECT root, regexp_replace(trim(root), '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', '') AS p
       FROM project_roots)"""
+
+DATASET_ROW_COUNTS = "WITH" + DATA_FILES_CTE + """
+SELECT project, dataset_path, count(*) AS readable_files, sum(n)::BIGINT AS row_count
+FROM (SELECT project, dataset_path, file_path, max(num_values) AS n FROM ds_footers GROUP BY ALL)
+GROUP BY ALL"""
+
+FOOTER_NULL_RATES = "WITH" + DATA_FILES_CTE + """
+SELECT project, dataset_path, column_name, data_type, count(*) AS files,
+       count(*) FILTER (WHERE null_count IS NULL) AS files_without_stats,
+       sum(num_values) FILTER (WHERE null_count IS NOT NULL)::BIGINT AS row_count,
+       sum(null_count)::BIGINT AS null_count,
+       CASE WHEN coalesce(sum(num_values) FILTER (WHERE null_count IS NOT NULL), 0) = 0 THEN NULL
+            ELSE printf('%.1f', 100.0 * (sum(null_count)
+                 / (sum(num_values) FILTER (WHERE null_count IS NOT NULL))::DOUBLE))::DOUBLE
+       END AS pct_null
+FROM ds_footers GROUP BY ALL"""

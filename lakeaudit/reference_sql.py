@@ -45,6 +45,8 @@ def all_reference_sql() -> dict[str, str]:
         "manifest_catalog": C.MANIFEST_CATALOG,
         "resume_lake_catalog": C.RESUME_LAKE_CATALOG,
         "nested_dataset_discovery": C.NESTED_DATASET_DISCOVERY,
+        "dataset_row_counts": C.DATASET_ROW_COUNTS,
+        "footer_null_rates": C.FOOTER_NULL_RATES,
         "project_from_path": C.PROJECT_FROM_PATH,
         "profile_history_upsert": P.PROFILE_HISTORY_UPSERT,
         "profile_display_table": P.PROFILE_DISPLAY_TABLE,

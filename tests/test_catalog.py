@@ -110,3 +110,16 @@ def test_project_summary(spark):
     assert s["alpha"]["sensitive_datasets"] == 1
     assert s["alpha"]["substring_only_datasets"] == 1
     assert s["beta"]["unreadable_files"] == 1
+
+
+def test_footer_row_counts_and_null_rates(spark):
+    lf, fc = lake(spark)
+    counts = {r["dataset_path"]: (r["readable_files"], r["row_count"])
+              for r in catalog.dataset_row_counts(lf, fc).collect()}
+    assert counts["contacts"] == (3, 20)          # 10 + 10 + an empty file
+    assert "broken" not in counts
+    rates = {(r["dataset_path"], r["column_name"]): r
+             for r in catalog.footer_null_rates(lf, fc).collect()}
+    email = rates[("contacts", "email")]
+    assert (email["files"], email["row_count"], email["null_count"], email["pct_null"]) == \
+        (3, 20, 0, 0.0)
