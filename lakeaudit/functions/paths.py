@@ -113,3 +113,9 @@ def partition_values(rel: Column) -> Column:
 def partition_value(rel: Column, key: str) -> Column:
     """Value of one ``key=value`` directory of the file, or null."""
     return _nonempty(F.regexp_extract(directory_of(rel), rf"(?:^|/){key}=([^/]*)", 1))
+
+
+def uri_to_path(uri: Column) -> Column:
+    """Undo the percent-encoding of file URIs (``_metadata.file_path`` writes a
+    space as ``%20``) so they equal listing paths; ``+`` stays ``+``."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -50,3 +50,20 @@ def test_classifier_learns_phone_columns_from_values(spark):
     scores = {r["column_name"]: r["score"] for r in score_columns(model, cols).collect()}
     assert scores["tel_portable"] > 0.5 > scores["order_date"]
     assert scores["contact"] > 0.5
+
+
+def test_profile_sensitive_lake_files_reads_chosen_files_only(spark, tmp_out):
+    from lakeaudit.plans.profiles import profile_sensitive_lake_files
+    root = f"{tmp_out}/projects/beta/data/clean"
+    people = spark.sql("select id, concat('n', id) nom from range(7)")
+    people.coalesce(1).write.parquet(f"{root}/daily exports/data/ldm_process_date=2021-01-01")
+    spark.sql("select id, id * 2 qty from range(5)").coalesce(1).write.parquet(f"{root}/stock")
+    listing = list_files(spark, [f"file:{root}"])
+    footers = read_footers(listing)
+    out = profile_sensitive_lake_files(spark, listing, footers)
+    rows = out.collect()
+    paths = {r["file_path"] for r in rows}
+    assert len(paths) == 1 and "daily exports" in next(iter(paths))
+    assert paths <= {r["file_path"] for r in listing.collect()}
+    assert {r["column_name"]: r["row_count"] for r in rows} == {"id": 7, "nom": 7}
+    assert {r["path_tag"] for r in rows} == {"clean/daily exports"}
