@@ -168,3 +168,16 @@ def test_profile_invariant_to_partitioning(spark, values, parts):
     assert a["distinct_count"] == len(set(values))
     if n:
         assert a["pct_filled"] is not None and not math.isnan(a["pct_filled"])
+
+
+def test_approx_distinct_against_exact_on_contact_events(spark):
+    df = spark.read.parquet(f"{data_dir('sf0.01')}/contact_events.parquet")
+    exact = {r["column_name"]: r["distinct_count"] for r in profile(df).collect()}
+    approx = {r["column_name"]: r for r in approx_distinct_profile(df).collect()}
+    for name, n in exact.items():
+        got = approx[name]["approx_distinct"]
+        assert approx[name]["row_count"] == df.count()
+        if n < 100:
+            assert got == n, name
+        else:
+            assert abs(got - n) <= 0.05 * n, name
