@@ -61,16 +61,18 @@ REPORT_COLUMNS = ("column_name", "number_of_lines", "single_values", "empty_stri
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read by fewer tasks than the cluster has cores.
+    """Spread an input stored in fewer files than the cluster has cores.
 
-    A large lake is scanned by many tasks already and is left as it is; a
-    table stored as one big row group would otherwise be unpivoted and
-    pre-aggregated by a single task.
+    A lake table made of many files is scanned by many tasks already and is
+    left as it is; a table stored as one or two large files would otherwise
+    be unpivoted and pre-aggregated by very few tasks.  Only the file list is
+    consulted, so nothing is executed to decide.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    files = df.inputFiles()
+    if files and len(files) < cores:
         return df.repartition(cores)
     return df
 
