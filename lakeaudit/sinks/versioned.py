@@ -70,3 +70,29 @@ class VersionedTable:
             drop = (replace_keys if replace_keys is not None else updates).select(*keys).distinct()
             new = base.join(drop, list(keys), "left_anti").unionByName(updates)
         return self.commit(new, version)
+
+
+class BatchLog:
+    """An append-only table written one batch at a time: ``<path>/batch=<id>``.
+
+    Writing batch ``id`` replaces that batch's folder, so a replayed
+    micro-batch rewrites the same rows instead of adding them twice, and each
+    write costs only the batch, not the whole history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """All rows of batches up to ``upto`` (all batches by default)."""
+        try:
+            df = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        if upto is not None:
+            df = df.where(F.col("batch") <= upto)
+        return df.drop("batch")

@@ -7,32 +7,31 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeaudit.operators.profile import frequency_table, merge_frequencies, profile_from_frequencies
-from lakeaudit.sinks.versioned import VersionedTable
+from lakeaudit.sinks.versioned import BatchLog
 
 
 def stream_profile(stream: DataFrame, state_dir: str, checkpoint_dir: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Keep the value-frequency table of ``stream`` in ``state_dir``.
+    """Keep the value frequencies of ``stream`` in ``state_dir``.
 
-    Each micro-batch's frequencies are summed into the stored table (version
-    ``n`` from the last version before ``n``, so a replayed batch is not
-    counted twice).  ``read_stream_profile`` folds it into the profile, which
-    equals the batch profile of all rows seen.
+    Each micro-batch writes its own frequency table to a batch log (a
+    replayed batch overwrites its folder, so nothing is counted twice, and a
+    write costs only the batch).  ``read_stream_profile`` sums the batches
+    and folds them into the profile, which equals the batch profile of all
+    rows seen.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, f"{state_dir}/frequencies")
+    log = BatchLog(spark, f"{state_dir}/frequencies")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        freq = frequency_table(batch)
-        base = table.read(table.latest(before=batch_id))
-        table.commit(freq if base is None else merge_frequencies(base, freq), batch_id)
+        log.write(frequency_table(batch), batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_stream_profile(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
-    freq = VersionedTable(spark, f"{state_dir}/frequencies").read()
+    freq = BatchLog(spark, f"{state_dir}/frequencies").read()
     if freq is None:
         freq = spark.createDataFrame([], "_ord int, _key string, _n long")
-    return profile_from_frequencies(freq, schema)
+    return profile_from_frequencies(merge_frequencies(freq), schema)
