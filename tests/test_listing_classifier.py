@@ -1,4 +1,3 @@
-
 from pyspark.sql import functions as F
 
 from lakeaudit.operators.catalog import schema_catalog
