@@ -215,6 +215,12 @@ def sensitivity_catalog(spark: SparkSession, d: str) -> DataFrame:
     return sensitivity.sensitivity_catalog(lf, fc)
 
 
+def sensitive_row_exposure(spark: SparkSession, d: str) -> DataFrame:
+    """Rows of personal data per project, from footer row counts and flags."""
+    lf, fc = _lake(spark, d)
+    return sensitivity.sensitive_row_exposure(lf, fc)
+
+
 def value_based_pii_detection(spark: SparkSession, d: str) -> DataFrame:
     """String columns whose values look like e-mail addresses or phone numbers."""
     return sensitivity.value_based_pii_detection(_business(spark, d))

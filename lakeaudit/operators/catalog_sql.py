@@ -323,3 +323,20 @@ SELECT project, dataset_path, column_name, data_type, count(*) AS files,
                  / (sum(num_values) FILTER (WHERE null_count IS NOT NULL))::DOUBLE))::DOUBLE
        END AS pct_null
 FROM ds_footers GROUP BY ALL"""
+
+SENSITIVE_ROW_EXPOSURE = "WITH" + DATA_FILES_CTE + """,
+per_file AS (SELECT project, dataset_path, file_path, max(num_values) AS n
+             FROM ds_footers GROUP BY ALL),
+per_ds AS (SELECT f.project, f.dataset_path, sum(f.n) AS n,
+                  bool_or(c.column_name IN ('mobile_', 'email', 'nom')) AS s
+           FROM per_file f JOIN ds_footers c USING (project, dataset_path, file_path)
+           GROUP BY ALL),
+fixed AS (SELECT project, dataset_path, bool_or(s) AS s FROM per_ds GROUP BY ALL),
+sized AS (SELECT project, dataset_path, sum(n) AS n FROM per_file GROUP BY ALL)
+SELECT project, count(*) AS datasets, count(*) FILTER (WHERE s) AS sensitive_datasets,
+       sum(n)::BIGINT AS row_count, coalesce(sum(n) FILTER (WHERE s), 0)::BIGINT AS sensitive_rows,
+       CASE WHEN sum(n) = 0 THEN NULL ELSE
+         printf('%.1f', 100.0 * (coalesce(sum(n) FILTER (WHERE s), 0) / sum(n)::DOUBLE))::DOUBLE
+       END AS pct_sensitive_rows
+FROM fixed JOIN sized USING (project, dataset_path)
+GROUP BY project"""

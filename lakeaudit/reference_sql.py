@@ -47,6 +47,7 @@ def all_reference_sql() -> dict[str, str]:
         "nested_dataset_discovery": C.NESTED_DATASET_DISCOVERY,
         "dataset_row_counts": C.DATASET_ROW_COUNTS,
         "footer_null_rates": C.FOOTER_NULL_RATES,
+        "sensitive_row_exposure": C.SENSITIVE_ROW_EXPOSURE,
         "project_from_path": C.PROJECT_FROM_PATH,
         "profile_history_upsert": P.PROFILE_HISTORY_UPSERT,
         "profile_display_table": P.PROFILE_DISPLAY_TABLE,

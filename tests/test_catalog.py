@@ -123,3 +123,13 @@ def test_footer_row_counts_and_null_rates(spark):
     email = rates[("contacts", "email")]
     assert (email["files"], email["row_count"], email["null_count"], email["pct_null"]) == \
         (3, 20, 0, 0.0)
+
+
+def test_sensitive_row_exposure(spark):
+    lf, fc = lake(spark)
+    got = {r["project"]: r for r in sensitivity.sensitive_row_exposure(lf, fc).collect()}
+    alpha = got["alpha"]
+    # contacts (20 rows) is flagged; receipts and daily exports (10 each) are not.
+    assert (alpha["datasets"], alpha["sensitive_datasets"]) == (3, 1)
+    assert (alpha["row_count"], alpha["sensitive_rows"], alpha["pct_sensitive_rows"]) == \
+        (40, 20, 50.0)
