@@ -84,15 +84,21 @@ class BatchLog:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def read(self, upto: int | None = None) -> DataFrame | None:
-        """All rows of batches up to ``upto`` (all batches by default)."""
+    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/batch={batch_id}")
+
+    def read(self, upto: int | None = None, where=None) -> DataFrame | None:
+        """Rows of batches up to ``upto`` (all batches by default); ``where``
+        filters on partition columns, so only matching folders are read."""
         try:
             df = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
         if upto is not None:
             df = df.where(F.col("batch") <= upto)
+        if where is not None:
+            df = df.where(where)
         return df.drop("batch")
