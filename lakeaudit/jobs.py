@@ -489,7 +489,7 @@ def streaming_sensitive_file_alerts(spark: SparkSession, d: str) -> DataFrame:
     q = S.sensitive_file_alerts(_stream_table(spark, d, "file_columns"),
                                 f"{work}/state", f"{work}/checkpoint")
     q.awaitTermination()
-    return S.read_state(spark, f"{work}/state", "alerts").select("file_path", "columns")
+    return S.read_alerts(spark, f"{work}/state").select("file_path", "columns")
 
 
 def streaming_profile_contact_events(spark: SparkSession, d: str) -> DataFrame:

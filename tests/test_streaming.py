@@ -63,6 +63,7 @@ def test_sensitive_alerts_once(spark, tmp_out):
     log = S.read_alert_log(spark, f"{tmp_out}/st")
     assert log.count() == log.select("file_path").distinct().count()
     alerts = {r["file_path"]: r["columns"] for r in
-              S.read_state(spark, f"{tmp_out}/st", "alerts").collect()}
+              S.read_alerts(spark, f"{tmp_out}/st").collect()}
+    assert set(alerts) == {r["file_path"] for r in log.collect()}
     assert not any("_temporary" in p for p in alerts)
     assert ["email", "mobile_number"] in alerts.values()
