@@ -33,6 +33,7 @@ from lakeaudit.functions.types import type_name
 from lakeaudit.operators.catalog import dataset_footers
 from lakeaudit.operators.inventory import data_files
 from lakeaudit.operators.sensitivity import EMAIL_PATTERN, PHONE_PATTERN
+from lakeaudit.session import cut_lineage
 
 HASH_PATTERN = r"^[0-9a-fA-F]{64}$"
 
@@ -134,7 +135,9 @@ def learned_pii_column_classifier(tables: Mapping[str, DataFrame], lake_files: D
     """Learn from the business tables' values and names, then score every
     column of the lake: ``project, dataset_path, column_name, data_type,
     score, predicted``."""
-    model = fit_pii_classifier(labelled_columns(tables))
+    # One row per labelled column: checkpointed once so the optimiser's
+    # passes do not rescan the tables.
+    model = fit_pii_classifier(cut_lineage(labelled_columns(tables)))
     cols = lake_columns(lake_files, file_columns)
     return score_columns(model, cols).select(
         "project", "dataset_path", "column_name", "data_type", "score", "predicted")
