@@ -133,3 +133,15 @@ def test_sensitive_row_exposure(spark):
     assert (alpha["datasets"], alpha["sensitive_datasets"]) == (3, 1)
     assert (alpha["row_count"], alpha["sensitive_rows"], alpha["pct_sensitive_rows"]) == \
         (40, 20, 50.0)
+
+
+def test_catalog_plan_reads_metadata_few_times(spark):
+    from tests.conftest import data_dir
+    folder = data_dir("sf0.001")
+    lf = spark.read.parquet(f"{folder}/lake_files.parquet")
+    fc = spark.read.parquet(f"{folder}/file_columns.parquet")
+    plan = catalog.catalog_with_freshness(lf, fc)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= 3
+    # Path parsing stays on the listing side: no regex filter over footer rows.
+    footer_scan = [line for line in plan.splitlines() if "file_columns" in line]
+    assert footer_scan and not any("regexp" in line for line in footer_scan)
