@@ -143,5 +143,8 @@ def test_catalog_plan_reads_metadata_few_times(spark):
     plan = catalog.catalog_with_freshness(lf, fc)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") <= 3
     # Path parsing stays on the listing side: no regex filter over footer rows.
-    footer_scan = [line for line in plan.splitlines() if "file_columns" in line]
-    assert footer_scan and not any("regexp" in line for line in footer_scan)
+    lines = plan.splitlines()
+    at = [i for i, line in enumerate(lines) if "FileScan" in line and "file_columns" in line]
+    assert at
+    for i in at:
+        assert "regexp" not in lines[i] and "regexp" not in lines[i - 1]
