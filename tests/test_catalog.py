@@ -1,3 +1,5 @@
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeaudit.operators import audit, catalog, inventory, sensitivity
@@ -148,3 +150,19 @@ def test_catalog_plan_reads_metadata_few_times(spark):
     assert at
     for i in at:
         assert "regexp" not in lines[i] and "regexp" not in lines[i - 1]
+
+
+_segment = st.text(alphabet="abcXYZ09 _.-éß=", min_size=1, max_size=6).filter(
+    lambda s: not s.startswith(("_", ".")) and "=" not in s[:1])
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(_segment, _segment), min_size=1, max_size=40, unique=True))
+def test_sorted_inventory_matches_python_sort(spark, parts):
+    # Made-up listing of one project with arbitrary directory and file names.
+    rows = [(f"/projects/p/data/clean/{d}/{f}.parquet", 1, None) for d, f in parts]
+    lf = spark.createDataFrame(rows, "file_path string, size_bytes bigint, modified_at timestamp")
+    got = [(r["position"], r["file_path"]) for r in
+           inventory.sorted_file_inventory(lf, "p").collect()]
+    want = sorted({p for p, _, _ in rows})
+    assert sorted(got) == list(enumerate(want, start=1))
