@@ -166,3 +166,41 @@ def test_sorted_inventory_matches_python_sort(spark, parts):
            inventory.sorted_file_inventory(lf, "p").collect()]
     want = sorted({p for p, _, _ in rows})
     assert sorted(got) == list(enumerate(want, start=1))
+
+
+def _walk(files):
+    """Brute force: walk directories from the root as the catalog describes."""
+    dirs = {tuple(f.split("/")[:-1]) for f in files}
+    def is_dataset(d):
+        direct = d in dirs
+        data = [x for x in dirs if x[:len(d) + 1] == d + ("data",)
+                and all("=" in s for s in x[len(d) + 1:])]
+        return direct or bool(data)
+    children = {x[:k] for x in dirs for k in range(1, len(x) + 1)}
+    out, stack = set(), [c for c in children if len(c) == 1]
+    while stack:
+        d = stack.pop()
+        if is_dataset(d):
+            out.add(("/".join(d), len(d)))
+        else:
+            stack.extend(c for c in children if len(c) == len(d) + 1 and c[:len(d)] == d)
+    return out
+
+
+_dir = st.sampled_from(["a", "b", "data", "k=1", "k=2", "x"])
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(_dir, min_size=0, max_size=4), min_size=1, max_size=12))
+def test_nested_walk_matches_brute_force(spark, trees):
+    files = sorted({"/".join(t + ["f.parquet"]) for t in trees})
+    rows = [(f"/projects/p/data/clean/{f}", 1, None) for f in files]
+    lf = spark.createDataFrame(rows, "file_path string, size_bytes bigint, modified_at timestamp")
+    fc = spark.createDataFrame([(p, 0, "c", "StringType", True, 1, 0, None, None)
+                                for p, _, _ in rows],
+                               "file_path string, ordinal int, column_name string, data_type string, "
+                               "nullable boolean, num_values bigint, null_count bigint, "
+                               "min_value string, max_value string")
+    got = {(r["dataset_path"], r["depth"])
+           for r in inventory.nested_dataset_discovery(lf, fc).collect()}
+    assert got == _walk(files)
