@@ -233,8 +233,8 @@ def _count_pairs(texts: DataFrame, model: Model, totals: np.ndarray) -> DataFram
         shard, (keys, counts) = key[0].as_py(), _summed(table)
         more = np.flatnonzero(counts > 1)
         _save(folder, f"pairs-{shard}", keys)
-        _save(folder, f"more-{shard}", more.astype(np.uint32))
-        _save(folder, f"count-{shard}", counts[more])
+        _save(folder, f"repeated-{shard}", more.astype(np.uint32))
+        _save(folder, f"repeats-{shard}", counts[more])
         left, right = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
         lefts, start = np.unique(left, return_index=True)
         after = [np.add.reduceat(c.astype(np.int64), start) for c in (counts == 1, counts == 2, counts > 2)]
@@ -317,12 +317,12 @@ def _pair_counts(model: Model, mapped: Mapped, pairs: np.ndarray) -> np.ndarray:
     shard = np.searchsorted(model.pairs.starts, at, "right") - 1
     for i in np.unique(shard[at >= 0]):
         own = np.flatnonzero((shard == i) & (at >= 0))
-        more = mapped.read(f"more-{model.pairs.numbers[i]}", np.uint32)
+        more = mapped.read(f"repeated-{model.pairs.numbers[i]}", np.uint32)
         if len(more):
             place = (at[own] - model.pairs.starts[i]).astype(np.uint32)
             spot = np.minimum(np.searchsorted(more, place), len(more) - 1)
             held = more[spot] == place
-            counts[own[held]] = mapped.read(f"count-{model.pairs.numbers[i]}", np.int64)[spot[held]]
+            counts[own[held]] = mapped.read(f"repeats-{model.pairs.numbers[i]}", np.int64)[spot[held]]
     return counts[back]
 
 
