@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,6 +34,21 @@ def as_bytes(name: str) -> Column:
     return F.col(name).cast("binary").alias(name)
 
 
+def small_batches(batches, max_bytes: int = 8 << 20):
+    """The same rows in batches of about ``max_bytes`` of text at most, so that
+    what Python makes of a batch stays small however long the texts are."""
+    for batch in batches:
+        sizes = np.zeros(batch.num_rows, np.int64)
+        for column in batch.columns:
+            if pa.types.is_binary(column.type) or pa.types.is_string(column.type):
+                sizes += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes) // max_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, stop in zip(cuts, cuts[1:]):
+            if stop > start:
+                yield batch.slice(start, stop - start)
+
+
 def map_batches(df: DataFrame, make: Callable, ddl: str) -> DataFrame:
     """Rows made by Python from the rows of ``df``, one batch at a time.
 
@@ -42,7 +59,7 @@ def map_batches(df: DataFrame, make: Callable, ddl: str) -> DataFrame:
 
     def run(batches):
         work = make()
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_pydict(work(batch.to_pydict()), schema=schema)
 
     return df.mapInArrow(run, ddl)
@@ -56,7 +73,7 @@ def filter_by_text(docs: DataFrame, make: Callable, text: str = "text") -> DataF
     """
     def run(batches):
         keep = make()
-        for batch in batches:
+        for batch in small_batches(batches):
             column = batch.column(batch.schema.get_field_index(text))
             texts = column.cast(pa.large_binary()).to_pylist()
             yield batch.filter(pa.array([keep(t) for t in texts], pa.bool_()))

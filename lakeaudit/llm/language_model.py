@@ -24,7 +24,7 @@ from pyarrow import fs as files
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeaudit.llm.batches import as_bytes, map_batches, spaced_words
+from lakeaudit.llm.batches import as_bytes, map_batches, small_batches, spaced_words
 from lakeaudit.session import new_work_dir
 
 # Text bytes whose words, and tokens whose pairs, make up one shard.
@@ -185,11 +185,10 @@ def _count_words(texts: DataFrame, folder: str) -> tuple[Shards, list]:
 
     def count(batches):
         hashes = Hashes()
-        for batch in batches:
-            if batch.num_rows:
-                tokens, _ = token_hashes(batch.column(0).to_pylist(), hashes)
-                keys, counts = np.unique(tokens, return_counts=True)
-                yield _packed(keys >> np.uint64(64 - bits), keys, counts)
+        for batch in small_batches(batches):
+            tokens, _ = token_hashes(batch.column(0).to_pylist(), hashes)
+            keys, counts = np.unique(tokens, return_counts=True)
+            yield _packed(keys >> np.uint64(64 - bits), keys, counts)
 
     def store(key: tuple, table: pa.Table) -> pa.Table:
         shard, (keys, counts) = key[0].as_py(), _summed(table)
@@ -212,9 +211,7 @@ def _count_pairs(texts: DataFrame, model: Model, totals: np.ndarray) -> DataFram
 
     def count(batches):
         hashes, mapped = Hashes(), Mapped(folder)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in small_batches(batches):
             tokens, _ = token_hashes(batch.column(0).to_pylist(), hashes)
             words, back = np.unique(tokens, return_inverse=True)
             ids, (times, until) = model.words.find(mapped, words, {"times": np.int64, "until": np.int64})
@@ -359,8 +356,6 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         mapped, hashes = Mapped(model.folder), Hashes()
 
         def work(batch):
-            if not batch["doc_id"]:
-                return {name: [] for name in ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score")}
             tokens, lengths = token_hashes(batch["text"], hashes)
             times, scores = token_scores(model, mapped, tokens)
             first = np.cumsum(lengths) - lengths
