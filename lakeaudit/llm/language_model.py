@@ -23,15 +23,20 @@ import xxhash
 from pyarrow import fs as files
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lakeaudit.llm.batches import as_bytes, map_batches, small_batches, spaced_words
 from lakeaudit.session import new_work_dir
 
 # Text bytes whose words, and tokens whose pairs, make up one shard.
-WORD_SHARD = 64 << 20
-PAIR_SHARD = 4 << 20
+WORD_SHARD = 32 << 20
+PAIR_SHARD = 2 << 20
 END = xxhash.xxh64_intdigest(b"\n")
 PACKED = "shard bigint, keys binary, counts binary"
+# What a shard of pairs says about the words of one shard of words (``home``),
+# or, with ``home`` -1, about itself.
+STATS = "home bigint, shard bigint, first bigint, size bigint, ids binary, stats binary"
 
 
 class Hashes(dict):
@@ -204,9 +209,9 @@ def _count_words(texts: DataFrame, folder: str) -> tuple[Shards, list]:
 
 
 def _count_pairs(texts: DataFrame, model: Model, totals: np.ndarray) -> DataFrame:
-    """Store the pair counts.  Returns for each word how many words follow it
-    once, twice and more often, and how many precede it; and for each shard
-    (``kind`` 1) its size and how many pairs were counted once to four times."""
+    """Store the pair counts.  Returns for the words of each shard how many words
+    follow them once, twice and more often, and how many precede them; and for
+    each shard of pairs how many were counted once to four times."""
     folder, size = model.folder, model.size
 
     def count(batches):
@@ -233,20 +238,21 @@ def _count_pairs(texts: DataFrame, model: Model, totals: np.ndarray) -> DataFram
         _save(folder, f"repeated-{shard}", more.astype(np.uint32))
         _save(folder, f"repeats-{shard}", counts[more])
         left, right = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        lefts, start = np.unique(left, return_index=True)
-        after = [np.add.reduceat(c.astype(np.int64), start) for c in (counts == 1, counts == 2, counts > 2)]
-        rights, before = np.unique(right, return_counts=True)
-        none, zero = np.zeros(len(rights), np.int64), np.zeros(len(lefts), np.int64)
-        each = [np.array([(counts == i).sum()]) for i in (1, 2, 3, 4)]
-        columns = [np.concatenate(x) for x in (
-            (zero, none, [1]), (lefts, rights, [shard]), (after[0], none, each[0]), (after[1], none, each[1]),
-            (after[2], none, each[2]), (zero, before, each[3]),
-            (zero, none, keys[:1].view(np.int64)), (zero, none, [len(keys)]))]
-        return pa.table(dict(zip(("kind", "id", "once", "twice", "more", "before", "first", "size"), columns)))
-
-    return texts.mapInArrow(count, PACKED).groupBy("shard").applyInArrow(
-        store, "kind bigint, id bigint, once bigint, twice bigint, more bigint, before bigint, "
-               "first bigint, size bigint")
+        ids = np.union1d(left, right)
+        left = np.searchsorted(ids, left)
+        stats = np.stack([np.bincount(left[counts == 1], minlength=len(ids)),
+                          np.bincount(left[counts == 2], minlength=len(ids)),
+                          np.bincount(left[counts > 2], minlength=len(ids)),
+                          np.bincount(np.searchsorted(ids, right), minlength=len(ids))], 1).astype(np.uint32)
+        cuts = np.searchsorted(ids, model.words.starts[1:])
+        rows = [{"home": i, "ids": _planes(np.diff(own, prepend=0)), "stats": _planes(held.ravel())}
+                for i, (own, held) in enumerate(zip(np.split(ids, cuts), np.split(stats, cuts))) if len(own)]
+        seen = np.array([(counts == i).sum() for i in (1, 2, 3, 4)], np.int64)
+        rows.append({"home": -1, "shard": shard, "first": int(keys[:1].view(np.int64)[0]), "size": len(keys),
+                     "stats": seen.tobytes()})
+        return pa.Table.from_pylist(rows, schema=to_arrow_schema(StructType.fromDDL(STATS)))
+
+    return texts.mapInArrow(count, PACKED).groupBy("shard").applyInArrow(store, STATS)
 
 
 def train(docs: DataFrame, folder: str) -> Model:
@@ -265,39 +271,31 @@ def train(docs: DataFrame, folder: str) -> Model:
     starts, numbers = words.starts, words.numbers
     sizes = np.append(starts[1:], model.size) - starts
 
-    def add(batches):
-        """Each shard task's rows, already summed by word; those about shards pass."""
-        for batch in batches:
-            kind = batch.column(0).to_numpy()
-            ids = batch.column(1).to_numpy()
-            home = np.where(kind == 0, np.searchsorted(starts, ids, "right") - 1, -1)
-            yield pa.RecordBatch.from_arrays([pa.array(home), *batch.columns[1:]],
-                                             ["home", *batch.schema.names[1:]])
-
     def store_words(key: tuple, table: pa.Table) -> pa.Table:
         home = key[0].as_py()
         if home < 0:
             return table
-        at = table["id"].to_numpy() - starts[home]
-        sums = {c: np.bincount(at, table[c].to_numpy(), sizes[home]).astype(np.int64)
-                for c in ("once", "twice", "more", "before")}
-        for name, values in sums.items():
-            _save(folder, f"{name}-{numbers[home]}", values.astype(np.uint32))
-        n = [int((sums["before"] == i).sum()) for i in (1, 2, 3, 4)]
-        return pa.table({"home": [home], "id": [0], "once": n[:1], "twice": n[1:2], "more": n[2:3],
-                         "before": n[3:], "first": [int(sums["before"].sum())],
-                         "size": [int((sums["before"] > 0).sum())]})
-
-    ddl = "home bigint, id bigint, once bigint, twice bigint, more bigint, before bigint, first bigint, size bigint"
-    found = (_count_pairs(texts, model, np.cumsum(ordered) - ordered).mapInArrow(add, ddl)
-             .groupBy("home").applyInArrow(store_words, ddl).collect())
+        sums = np.zeros((sizes[home], 4), np.uint32)
+        for ids, stats in zip(table["ids"].to_pylist(), table["stats"].to_pylist()):
+            at = np.cumsum(_from_planes(ids, np.int64)) - starts[home]
+            sums[at] += _from_planes(stats, np.uint32).reshape(-1, 4)
+        for name, values in zip(("once", "twice", "more", "before"), sums.T):
+            _save(folder, f"{name}-{numbers[home]}", values)
+        before = sums[:, 3]
+        seen = np.array([(before == i).sum() for i in (1, 2, 3, 4)], np.int64)
+        return pa.Table.from_pylist([{"home": home, "first": int(before.sum(dtype=np.int64)),
+                                      "size": int((before > 0).sum()), "stats": seen.tobytes()}],
+                                    schema=table.schema)
+
+    found = (_count_pairs(texts, model, np.cumsum(ordered) - ordered)
+             .groupBy("home").applyInArrow(store_words, STATS).collect())
     pairs = [r for r in found if r["home"] < 0]
     by_word = [r for r in found if r["home"] >= 0]
 
     def seen(rows):
-        return np.array([sum(r[c] for r in rows) for c in ("once", "twice", "more", "before")])
+        return sum(np.frombuffer(bytes(r["stats"]), np.int64) for r in rows)
 
-    model.pairs = _shards("pairs", [{"shard": r["id"], "first": r["first"], "size": r["size"]} for r in pairs])
+    model.pairs = _shards("pairs", pairs)
     model.pair_discounts = discounts(seen(pairs))
     model.word_discounts = discounts(seen(by_word))
     model.preceded = sum(r["first"] for r in by_word)
