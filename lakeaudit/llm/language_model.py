@@ -213,6 +213,7 @@ def _count_pairs(texts: DataFrame, model: Model, totals: np.ndarray) -> DataFram
     follow them once, twice and more often, and how many precede them; and for
     each shard of pairs how many were counted once to four times."""
     folder, size = model.folder, model.size
+    schema = to_arrow_schema(StructType.fromDDL(STATS))
 
     def count(batches):
         hashes, mapped = Hashes(), Mapped(folder)
@@ -250,7 +251,7 @@ def _count_pairs(texts: DataFrame, model: Model, totals: np.ndarray) -> DataFram
         seen = np.array([(counts == i).sum() for i in (1, 2, 3, 4)], np.int64)
         rows.append({"home": -1, "shard": shard, "first": int(keys[:1].view(np.int64)[0]), "size": len(keys),
                      "stats": seen.tobytes()})
-        return pa.Table.from_pylist(rows, schema=to_arrow_schema(StructType.fromDDL(STATS)))
+        return pa.Table.from_pylist(rows, schema=schema)
 
     return texts.mapInArrow(count, PACKED).groupBy("shard").applyInArrow(store, STATS)
 
