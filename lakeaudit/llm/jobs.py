@@ -26,8 +26,7 @@ URL_RULES = [
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the passages removed that stand elsewhere first."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return (passages.remove_repeats(docs)
-            .select("doc.doc_id", "doc.text", F.col("removed").alias("pieces_removed")))
+    return passages.remove_repeats(docs, removed="pieces_removed")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,6 @@ pair's key joins two ids.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,13 +24,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeaudit.llm.batches import as_bytes, map_batches, small_batches, spaced_words
+from lakeaudit.llm.sorted_arrays import (PACKED, Mapped, Shards, firsts, from_planes, packed, planes, save,
+                                         shards_of, unpacked)
 from lakeaudit.session import new_work_dir
 
 # Text bytes whose words, and tokens whose pairs, make up one shard.
 WORD_SHARD = 32 << 20
 PAIR_SHARD = 2 << 20
 END = xxhash.xxh64_intdigest(b"\n")
-PACKED = "shard bigint, keys binary, counts binary"
 # What a shard of pairs says about the words of one shard of words (``home``),
 # or, with ``home`` -1, about itself.
 STATS = "home bigint, shard bigint, first bigint, size bigint, ids binary, stats binary"
@@ -61,104 +59,6 @@ def token_hashes(texts, hashes: Hashes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(each), np.array([len(x) for x in each])
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """The bytes of all values by significance, which compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
-
-
-def _from_planes(data: bytes, kind) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
-
-
-def _packed(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray):
-    """A batch with one row for each shard of the sorted keys."""
-    cuts = np.flatnonzero(np.diff(shards)) + 1
-    parts = list(zip(np.split(shards, cuts), np.split(keys, cuts), np.split(counts, cuts)))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([int(s[0]) for s, _, _ in parts], pa.int64()),
-         pa.array([_planes(np.diff(k, prepend=np.uint64(0))) for _, k, _ in parts], pa.binary()),
-         pa.array([_planes(c.astype(np.uint32)) for _, _, c in parts], pa.binary())],
-        ["shard", "keys", "counts"])
-
-
-def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of a shard's rows and their summed counts."""
-    keys = np.concatenate([np.cumsum(_from_planes(k, np.uint64), dtype=np.uint64)
-                           for k in table["keys"].to_pylist()])
-    counts = np.concatenate([_from_planes(c, np.uint32) for c in table["counts"].to_pylist()])
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts[order].astype(np.int64), first)
-
-
-def _save(folder: str, name: str, values: np.ndarray) -> None:
-    """Write an array whole: a task that runs twice replaces equal content."""
-    store, path = files.FileSystem.from_uri(folder)
-    part = f"{path}/{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(part) as out:
-        out.write(np.ascontiguousarray(values).data)
-    store.move(part, f"{path}/{name}")
-
-
-class Mapped:
-    """Arrays of the model folder, mapped into memory.  Files of a store that
-    cannot be mapped are copied to the worker's temporary folder for as long as
-    the task runs."""
-
-    def __init__(self, folder: str):
-        self.store, self.path = files.FileSystem.from_uri(folder)
-        self.here = None
-
-    def read(self, name: str, kind) -> np.ndarray:
-        path = f"{self.path}/{name}"
-        if not isinstance(self.store, files.LocalFileSystem):
-            self.here = self.here or tempfile.TemporaryDirectory()
-            local = os.path.join(self.here.name, name)
-            if not os.path.exists(local):
-                files.copy_files(path, local, source_filesystem=self.store,
-                                 destination_filesystem=files.LocalFileSystem())
-            path = local
-        return np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, kind)
-
-
-@dataclass
-class Shards:
-    """Sorted arrays of keys in several files, in key order."""
-
-    name: str
-    numbers: list[int]
-    firsts: np.ndarray
-    starts: np.ndarray
-
-    def find(self, mapped: Mapped, keys: np.ndarray, columns: dict[str, type]) -> tuple:
-        """Position of each of the sorted ``keys`` among all keys (-1 if it is
-        missing), and the values of further arrays there (0 if missing)."""
-        at = np.full(len(keys), -1, np.int64)
-        values = [np.zeros(len(keys), np.float64) for _ in columns]
-        cuts = np.searchsorted(keys, self.firsts).tolist() + [len(keys)]
-        for i, number in enumerate(self.numbers):
-            own = slice(cuts[i], cuts[i + 1])
-            if own.start == own.stop:
-                continue
-            held = mapped.read(f"{self.name}-{number}", np.uint64)
-            spot = np.searchsorted(held, keys[own])
-            spot[spot == len(held)] = 0
-            found = held[spot] == keys[own]
-            at[own] = np.where(found, spot + self.starts[i], -1)
-            for value, (column, kind) in zip(values, columns.items()):
-                value[own] = np.where(found, mapped.read(f"{column}-{number}", kind)[spot], 0)
-        return at, values
-
-
-def _shards(name: str, rows: list) -> Shards:
-    rows = sorted(rows, key=lambda r: r["shard"])
-    sizes = np.array([r["size"] for r in rows], np.int64)
-    return Shards(name, [r["shard"] for r in rows],
-                  np.array([r["first"] % (1 << 64) for r in rows], np.uint64), np.cumsum(sizes) - sizes)
-
-
 @dataclass
 class Model:
     """Where the arrays lie, and the few totals that turn counts into
@@ -184,6 +84,13 @@ def discounts(n: np.ndarray) -> np.ndarray:
                      np.clip(3 - 4 * y * n4 / n3, 0.1, 3)])
 
 
+def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a shard's rows and their summed counts."""
+    keys, counts = unpacked(table, np.uint32)
+    first = firsts(keys)
+    return keys[first], np.add.reduceat(counts.astype(np.int64), first)
+
+
 def _count_words(texts: DataFrame, folder: str) -> tuple[Shards, list]:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(1, int(size // WORD_SHARD).bit_length())
@@ -193,19 +100,19 @@ def _count_words(texts: DataFrame, folder: str) -> tuple[Shards, list]:
         for batch in small_batches(batches):
             tokens, _ = token_hashes(batch.column(0).to_pylist(), hashes)
             keys, counts = np.unique(tokens, return_counts=True)
-            yield _packed(keys >> np.uint64(64 - bits), keys, counts)
+            yield packed(keys >> np.uint64(64 - bits), keys, counts.astype(np.uint32))
 
     def store(key: tuple, table: pa.Table) -> pa.Table:
         shard, (keys, counts) = key[0].as_py(), _summed(table)
-        _save(folder, f"words-{shard}", keys)
-        _save(folder, f"times-{shard}", counts)
-        _save(folder, f"until-{shard}", np.cumsum(counts))
+        save(folder, f"words-{shard}", keys)
+        save(folder, f"times-{shard}", counts)
+        save(folder, f"until-{shard}", np.cumsum(counts))
         return pa.table({"shard": [shard], "first": keys[:1].view(np.int64), "size": [len(keys)],
                          "total": [int(counts.sum())]})
 
     rows = (texts.mapInArrow(count, PACKED).groupBy("shard")
             .applyInArrow(store, "shard bigint, first bigint, size bigint, total bigint").collect())
-    return _shards("words", rows), rows
+    return shards_of("words", rows), rows
 
 
 def _count_pairs(texts: DataFrame, model: Model, totals: np.ndarray) -> DataFrame:
@@ -230,14 +137,14 @@ def _count_pairs(texts: DataFrame, model: Model, totals: np.ndarray) -> DataFram
             left = np.searchsorted(ids, (keys >> np.uint64(32)).astype(np.int64))
             right = (keys & np.uint64(0xFFFFFFFF)).astype(np.float64)
             spot = before[left] + times[left] * (right / size)
-            yield _packed((spot // PAIR_SHARD).astype(np.int64), keys, counts)
+            yield packed((spot // PAIR_SHARD).astype(np.int64), keys, counts.astype(np.uint32))
 
     def store(key: tuple, table: pa.Table) -> pa.Table:
         shard, (keys, counts) = key[0].as_py(), _summed(table)
         more = np.flatnonzero(counts > 1)
-        _save(folder, f"pairs-{shard}", keys)
-        _save(folder, f"repeated-{shard}", more.astype(np.uint32))
-        _save(folder, f"repeats-{shard}", counts[more])
+        save(folder, f"pairs-{shard}", keys)
+        save(folder, f"repeated-{shard}", more.astype(np.uint32))
+        save(folder, f"repeats-{shard}", counts[more])
         left, right = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
         ids = np.union1d(left, right)
         left = np.searchsorted(ids, left)
@@ -246,7 +153,7 @@ def _count_pairs(texts: DataFrame, model: Model, totals: np.ndarray) -> DataFram
                           np.bincount(left[counts > 2], minlength=len(ids)),
                           np.bincount(np.searchsorted(ids, right), minlength=len(ids))], 1).astype(np.uint32)
         cuts = np.searchsorted(ids, model.words.starts[1:])
-        rows = [{"home": i, "ids": _planes(np.diff(own, prepend=0)), "stats": _planes(held.ravel())}
+        rows = [{"home": i, "ids": planes(np.diff(own, prepend=0)), "stats": planes(held.ravel())}
                 for i, (own, held) in enumerate(zip(np.split(ids, cuts), np.split(stats, cuts))) if len(own)]
         seen = np.array([(counts == i).sum() for i in (1, 2, 3, 4)], np.int64)
         rows.append({"home": -1, "shard": shard, "first": int(keys[:1].view(np.int64)[0]), "size": len(keys),
@@ -278,10 +185,10 @@ def train(docs: DataFrame, folder: str) -> Model:
             return table
         sums = np.zeros((sizes[home], 4), np.uint32)
         for ids, stats in zip(table["ids"].to_pylist(), table["stats"].to_pylist()):
-            at = np.cumsum(_from_planes(ids, np.int64)) - starts[home]
-            sums[at] += _from_planes(stats, np.uint32).reshape(-1, 4)
+            at = np.cumsum(from_planes(ids, np.int64)) - starts[home]
+            sums[at] += from_planes(stats, np.uint32).reshape(-1, 4)
         for name, values in zip(("once", "twice", "more", "before"), sums.T):
-            _save(folder, f"{name}-{numbers[home]}", values)
+            save(folder, f"{name}-{numbers[home]}", values)
         before = sums[:, 3]
         seen = np.array([(before == i).sum() for i in (1, 2, 3, 4)], np.int64)
         return pa.Table.from_pylist([{"home": home, "first": int(before.sum(dtype=np.int64)),
@@ -296,7 +203,7 @@ def train(docs: DataFrame, folder: str) -> Model:
     def seen(rows):
         return sum(np.frombuffer(bytes(r["stats"]), np.int64) for r in rows)
 
-    model.pairs = _shards("pairs", pairs)
+    model.pairs = shards_of("pairs", pairs)
     model.pair_discounts = discounts(seen(pairs))
     model.word_discounts = discounts(seen(by_word))
     model.preceded = sum(r["first"] for r in by_word)

@@ -3,26 +3,38 @@
 A text is read as a sequence of sentences.  A passage may be pasted into the
 middle of a sentence, so sentences are also cut after words chosen by their
 hash; equal passages are then cut alike wherever they stand.  Every run of
-several consecutive pieces is hashed, the hashes are joined over the whole
-corpus, and pieces inside any repeat of a run but its first are removed.
+several consecutive pieces is hashed, and the hashes meet over the whole corpus.
+Those of several documents are kept as sorted arrays with the document that comes
+first; a second pass over the texts removes the pieces inside any repeat of a run
+but its first.  Texts themselves are never shuffled.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import xxhash
+from pyarrow import fs as files
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from lakeaudit.llm.batches import as_bytes, map_batches, plain_words
-from lakeaudit.session import cut_lineage
+from lakeaudit.llm.batches import as_bytes, plain_words, small_batches
+from lakeaudit.llm.sorted_arrays import PACKED, Mapped, Shards, firsts, packed, save, shards_of, unpacked
+from lakeaudit.session import new_work_dir
 
 RUN = 3
-MIN_WORDS = 12
+MIN_WORDS = 8
+# Shorter repeats are everyday phrases and headings, and stay.
+MIN_PASSAGE = 30
 # One word in so many ends a piece within a sentence.
-CUT_EVERY = 6
+CUT_EVERY = 10
+# Text bytes whose runs make up one shard of the hashes.
+SHARD = 32 << 20
 
 _TOKEN = re.compile(rb"\s*\S+\s*")
 _SENTENCE_END = re.compile(rb"[.!?][\"')\]]*\s*$|\n")
@@ -53,81 +65,112 @@ def pieces(text: bytes, cuts: Cuts) -> list[bytes]:
     return out or [text] * bool(text)
 
 
-def runs(text: bytes | None, cuts: Cuts, run: int = RUN, min_words: int = MIN_WORDS):
-    """(hash, first piece, number of pieces) from every piece on: the shortest
-    run of at least ``run`` pieces and ``min_words`` words."""
+def runs(text: bytes | None, cuts: Cuts, run: int = RUN, min_words: int = MIN_WORDS) -> list[tuple]:
+    """(hash, first piece) of every ``run`` consecutive pieces that hold at least
+    ``min_words`` words.  Upper case and punctuation make no difference."""
     words = [plain_words(p) for p in pieces(text or b"", cuts)]
-    sizes = [len(w) for w in words]
     joined = [b" ".join(w) for w in words]
-    out, stop, held = [], 0, 0
-    for first in range(len(words)):
-        while stop < len(words) and (held < min_words or stop - first < run):
-            held += sizes[stop]
-            stop += 1
-        if held < min_words or stop - first < run:
-            break
-        out.append((xxhash.xxh64_intdigest(b" ".join(joined[first:stop])) - (1 << 63), first, stop - first))
-        held -= sizes[first]
-    return out
-
-
-def hashed_runs(docs: DataFrame, run: int = RUN, min_words: int = MIN_WORDS) -> DataFrame:
-    """``hash, place`` of every run; a place is the document's key, the first
-    piece and the number of pieces."""
-    def make():
+    digest = xxhash.xxh64_intdigest
+    return [(digest(b" ".join(joined[i:i + run])) - (1 << 63), i)
+            for i in range(len(words) - run + 1) if sum(map(len, words[i:i + run])) >= min_words]
+
+
+def without(parts: list[bytes], repeated: set[int], min_passage: int) -> tuple[bytes, int]:
+    """The text without the repeated pieces, where they stand together in
+    passages of at least ``min_passage`` words; and how many went."""
+    gone: set[int] = set()
+    for _, group in itertools.groupby(sorted(repeated), lambda i, n=itertools.count(): i - next(n)):
+        passage = list(group)
+        if sum(len(plain_words(parts[i])) for i in passage) >= min_passage:
+            gone.update(passage)
+    return b"".join(p for i, p in enumerate(parts) if i not in gone), len(gone)
+
+
+def _run_hashes(texts, run: int, min_words: int, cuts: Cuts):
+    """Hashes of all runs in some texts, and for each its text and first piece."""
+    found = [runs(t, cuts, run, min_words) for t in texts]
+    flat = np.array([r for f in found for r in f], np.int64).reshape(-1, 2)
+    text = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    return np.ascontiguousarray(flat[:, 0]).view(np.uint64), text, flat[:, 1]
+
+
+def shared_runs(docs: DataFrame, folder: str, run: int = RUN, min_words: int = MIN_WORDS) -> Shards:
+    """Store the hashes of runs that stand in several documents, each with the
+    smallest key among these documents."""
+    store, path = files.FileSystem.from_uri(folder)
+    store.create_dir(path)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(1, int(size // SHARD).bit_length())
+
+    def gather(batches):
         cuts = Cuts()
-
-        def work(batch):
-            out = {"hash": [], "doc_key": [], "first": [], "size": []}
-            for key, text in zip(batch["doc_key"], batch["text"]):
-                found = runs(text, cuts, run, min_words)
-                out["hash"].extend(f[0] for f in found)
-                out["first"].extend(f[1] for f in found)
-                out["size"].extend(f[2] for f in found)
-                out["doc_key"].extend([key] * len(found))
-            return out
-        return work
-
-    return map_batches(docs.select(F.xxhash64("doc_id", "text").alias("doc_key"), as_bytes("text")),
-                       make, "hash bigint, doc_key bigint, first int, size int")
-
-
-def remove_repeats(docs: DataFrame, run: int = RUN, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with repeated passages removed from ``text``, as ``doc`` (all
-    columns) beside ``removed``, the number of pieces taken out.
+        for batch in small_batches(batches):
+            keys = batch.column(0).to_numpy().view(np.uint64)
+            hashes, text, _ = _run_hashes(batch.column(1).to_pylist(), run, min_words, cuts)
+            order = np.lexsort((keys[text], hashes))
+            hashes, owners = hashes[order], keys[text][order]
+            # Two documents of a batch are enough to show that a run is shared.
+            new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])])
+            hashes, owners = hashes[new[:len(hashes)]], owners[new[:len(owners)]]
+            third = np.concatenate([[False, False], hashes[2:] == hashes[:-2]])[:len(hashes)]
+            if len(hashes):
+                yield packed(hashes[~third] >> np.uint64(64 - bits), hashes[~third], owners[~third])
+
+    def meet(key: tuple, table: pa.Table) -> pa.Table:
+        shard, (hashes, owners) = key[0].as_py(), unpacked(table, np.uint64)
+        first = firsts(hashes)
+        lowest, highest = np.minimum.reduceat(owners, first), np.maximum.reduceat(owners, first)
+        shared = lowest != highest
+        hashes, lowest = hashes[first][shared], lowest[shared]
+        save(folder, f"runs-{shard}", hashes)
+        save(folder, f"owner-{shard}", lowest)
+        return pa.table({"shard": [shard] * bool(len(hashes)), "first": hashes[:1].view(np.int64),
+                         "size": [len(hashes)] * bool(len(hashes))})
+
+    rows = (docs.select(F.xxhash64("doc_id", "text"), as_bytes("text")).mapInArrow(gather, PACKED)
+            .groupBy("shard").applyInArrow(meet, "shard bigint, first bigint, size bigint").collect())
+    return shards_of("runs", rows)
+
+
+def remove_repeats(docs: DataFrame, removed: str | None = None, run: int = RUN,
+                   min_words: int = MIN_WORDS, min_passage: int = MIN_PASSAGE) -> DataFrame:
+    """``docs`` with repeated passages taken out of ``text``; other columns stay.
+    ``removed`` names a further column for the number of pieces taken out.
 
     Documents are ordered by a hash of their id and text, so that no source is
     always the one to lose; the first keeps the passage.  Null and empty texts
     stay as they are, and rows that repeat both id and text count as one
     document.  A document that only repeats others ends up empty.
     """
-    places = hashed_runs(docs, run, min_words)
-    repeated = cut_lineage(
-        places.groupBy("hash")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_key", "first")).alias("kept"))
-        .where("n > 1").select("hash", F.col("kept.doc_key").alias("kept_key"),
-                               F.col("kept.first").alias("kept_first")))
-    again = (places.join(repeated, "hash").where("doc_key != kept_key or first != kept_first")
-             .select("doc_key", "first", "size").distinct()
-             .groupBy("doc_key").agg(F.collect_list(F.struct("first", "size")).alias("spans")))
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key"))
-    rows = rows.join(again, "doc_key", "left")
-
-    @F.pandas_udf("text string, removed int")
-    def without(texts, spans):
-        import pandas as pd
-        cuts, out = Cuts(), []
-        for text, own in zip(texts, spans):
-            if own is None or text is None:
-                out.append((text, 0))
-                continue
-            parts = pieces(text.encode(), cuts)
-            gone = {i for s in own for i in range(s["first"], s["first"] + s["size"])}
-            out.append((b"".join(p for i, p in enumerate(parts) if i not in gone).decode(), len(gone)))
-        return pd.DataFrame(out, columns=["text", "removed"])
-
-    cleaned = rows.select("doc", F.when(F.col("spans").isNotNull(), without("doc.text", "spans"))
-                          .alias("cleaned"))
-    text = F.when(F.col("cleaned").isNotNull(), F.col("cleaned.text")).otherwise(F.col("doc.text"))
-    return cleaned.select(F.col("doc").withField("text", text).alias("doc"),
-                          F.coalesce("cleaned.removed", F.lit(0)).alias("removed"))
+    folder = new_work_dir(docs.sparkSession, "shared-runs")
+    known = shared_runs(docs, folder, run, min_words)
+    place = docs.columns.index("text")
+    schema = StructType([*docs.schema, *([StructField(removed, IntegerType())] if removed else [])])
+    names = schema.names
+
+    def clean(batches):
+        cuts, mapped = Cuts(), Mapped(folder)
+        for batch in small_batches(batches):
+            *columns, keys = batch.columns
+            keys = keys.to_numpy().view(np.uint64)
+            texts = columns[place].cast(pa.binary()).to_pylist()
+            hashes, text, first = _run_hashes(texts, run, min_words, cuts)
+            each, back = np.unique(hashes, return_inverse=True)
+            at, (owner,) = known.find(mapped, each, {"owner": np.uint64})
+            # A repeat stands in a later document, or later in its own one.
+            again = np.ones(len(hashes), bool)
+            again[np.unique(np.stack([text, back], 1), axis=0, return_index=True)[1]] = False
+            again |= (at[back] >= 0) & (owner[back] != keys[text])
+            found: dict[int, set] = {}
+            for i, a in zip(text[again].tolist(), first[again].tolist()):
+                found.setdefault(i, set()).update(range(a, a + run))
+            gone = np.zeros(len(texts), np.int32)
+            for i, repeated in found.items():
+                texts[i], gone[i] = without(pieces(texts[i], cuts), repeated, min_passage)
+            columns[place] = pa.array(texts, pa.binary()).cast(batch.schema.field(place).type)
+            if removed:
+                columns.append(pa.array(gone))
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    keyed = docs.select("*", F.xxhash64("doc_id", "text"))
+    return keyed.toDF(*(f"c{i}" for i in range(len(keyed.columns)))).mapInArrow(clean, schema)
