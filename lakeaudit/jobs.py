@@ -11,6 +11,7 @@ of timestamps are rendered in UTC.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import functions as F
 
 from lakeaudit.functions import paths as P
@@ -382,8 +383,11 @@ def unhashed_email_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """contact_events rows whose e-mail is not a proper hash, after routing
     clean and quarantined rows to separate tables."""
     df = _table(spark, d, "contact_events")
-    _, quarantine = audit.split_unhashed_emails(df, new_work_dir(spark, "email_quarantine"))
-    return spark.read.schema(df.schema).parquet(quarantine).select(*df.columns)
+    out = new_work_dir(spark, "email_quarantine")
+    audit.split_unhashed_emails(df, out)
+    # Without a bad row there is no quarantine folder, so the root is read.
+    routed = spark.read.schema(StructType([*df.schema, StructField("route", StringType())])).parquet(out)
+    return routed.where("route = 'quarantine'").select(*df.columns)
 
 
 # ---- report jobs -----------------------------------------------------------
@@ -452,9 +456,9 @@ def incremental_catalog_refresh(spark: SparkSession, d: str,
 def _stream_table(spark: SparkSession, d: str, name: str, files_per_batch: int = 1):
     static = read_table(spark, d, name)
     return (spark.readStream.schema(static.schema)
-            .option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(d))
+            # A stream takes a pattern where it would refuse a single file.
+            .parquet(f"{d.rstrip('/')}/{name}.parque[t]"))
 
 
 def streaming_catalog(spark: SparkSession, d: str) -> DataFrame:

@@ -97,11 +97,11 @@ def _catalog(lake_files: DataFrame, file_columns: DataFrame, date_column: str) -
         *CATALOG_KEYS, F.lit(None).cast("int").alias("ordinal"), F.col("pos").alias("_pos"),
         F.lit(None).cast("date").alias("_d"), F.lit(None).cast("string").alias("_t"))
     agg = (rows.unionByName(parts).groupBy(*CATALOG_KEYS)
-           .agg(F.min("ordinal").alias("ordinal"), F.min("_pos").alias("_pos"),
-                F.max("_d").alias("_d"), F.max("_t").alias("_t")))
+           .agg(F.min("ordinal").alias("ordinal"), F.max("ordinal").alias("_high"),
+                F.min("_pos").alias("_pos"), F.max("_d").alias("_d"), F.max("_t").alias("_t")))
     w = Window.partitionBy("project", "dataset_path")
     placed = agg.select(*CATALOG_KEYS, "ordinal", "_pos",
-                        F.max("ordinal").over(w).alias("_last"),
+                        F.max("_high").over(w).alias("_last"),
                         F.max("_d").over(w).alias("_dd"), F.max("_t").over(w).alias("_dt"))
     # Datasets without footer rows have no catalog, partition directories or not.
     return (placed.where(F.col("_last").isNotNull())

@@ -35,7 +35,7 @@ footer_catalog AS (
 partition_catalog AS (
   SELECT f.project, f.dataset_path, 'ldm_process_date' AS column_name, 'DateType' AS data_type,
          (max(f.ordinal) + 1)::INTEGER AS ordinal
-  FROM footer_catalog f
+  FROM ds_footers f
   WHERE EXISTS (SELECT 1 FROM data_files d WHERE d.project = f.project
                 AND d.dataset_path = f.dataset_path AND d.dir LIKE '%ldm_process_date=%')
   GROUP BY ALL),

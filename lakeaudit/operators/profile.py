@@ -60,23 +60,6 @@ REPORT_COLUMNS = ("column_name", "number_of_lines", "single_values", "empty_stri
                   "max_length", "min_length")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input stored in fewer files than the cluster has cores.
-
-    A lake table made of many files is scanned by many tasks already and is
-    left as it is; a table stored as one or two large files would otherwise
-    be unpivoted and pre-aggregated by very few tasks.  Only the file list is
-    consulted, so nothing is executed to decide.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if files and len(files) < cores:
-        return df.repartition(cores)
-    return df
-
-
 class _Plan:
     """Positional renaming of a table so awkward column names are safe."""
 
@@ -106,9 +89,8 @@ class _Plan:
 
     def long_values(self) -> DataFrame:
         """``(_k..., _ord, _key)``: one row per input row and measured column."""
-        # Spread native values (smaller than their text) before casting.
-        native = spread(self.positional.select(
-            *self.key_cols(), *[F.col(f"_c{i}") for i in self.measured]))
+        native = self.positional.select(
+            *self.key_cols(), *[F.col(f"_c{i}") for i in self.measured])
         pairs = [x for i in self.measured
                  for x in (F.lit(i), value_key(F.col(f"_c{i}"), self.types[i]))]
         return native.select(*self.key_names(),
@@ -279,15 +261,12 @@ def top_values(df: DataFrame, k: int = 3, columns: Sequence[str] | None = None)
                     "value", "n"))
 
 
-def approx_distinct_profile(df: DataFrame, rsd: float = 0.01,
-                            exact_below: int = 200) -> DataFrame:
+def approx_distinct_profile(df: DataFrame) -> DataFrame:
     """Exact row counts and approximate distinct counts of every column.
 
-    The table is unpivoted and one HyperLogLog++ sketch is kept per column
-    (null counted as one value), so each aggregation buffer holds a single
-    sketch.  Columns whose estimate is below ``exact_below`` are then counted
-    exactly in a second, narrow pass; their frequency tables are tiny by
-    construction.  Output: ``(ordinal, column_name, row_count, approx_distinct)``.
+    One scan keeps one HyperLogLog sketch per column; small counts come out
+    exact.  Null counts as one value.  Output: ``(ordinal, column_name,
+    row_count, approx_distinct)``.
     """
     fields = df.schema.fields
     pos = df.toDF(*[f"_c{i}" for i in range(len(fields))])
@@ -298,24 +277,15 @@ def approx_distinct_profile(df: DataFrame, rsd: float = 0.01,
             c = c + F.lit(0.0).cast(dt)   # -0.0 + 0.0 is 0.0
         return value_key(c, dt)
 
-    def long_form(cols):
-        return (pos.select(*[norm(i).alias(f"_v{i}") for i in cols])
-                .unpivot([], [f"_v{i}" for i in cols], "_ref", "_key"))
-
-    every = list(range(len(fields)))
-    est = {int(r["_ref"][2:]): r for r in long_form(every).groupBy("_ref").agg(
+    values = (pos.select(*[norm(i).alias(f"_v{i}") for i in range(len(fields))])
+              .unpivot([], [f"_v{i}" for i in range(len(fields))], "_ref", "_key"))
+    # The sketch skips empty strings, so every value gets a first character.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "_key"), F.lit(14))
+    found = {int(r["_ref"][2:]): r for r in values.groupBy("_ref").agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.approx_count_distinct("_key", rsd)
-         + F.max(F.col("_key").isNull().cast("int"))).alias("approx")).collect()}
-    rows = max([r["rows"] for r in est.values()], default=0)
-    small = [i for i in every if i in est and est[i]["approx"] < exact_below]
-    exact = {}
-    if small:
-        counted = (long_form(small).groupBy("_ref", "_key").agg(F.lit(1).alias("_one"))
-                   .groupBy("_ref").count().collect())   # at most one row per column
-        exact = {int(r["_ref"][2:]): r["count"] for r in counted}
-    data = [(i, fields[i].name, int(rows),
-             float(exact[i] if i in exact else (est[i]["approx"] if i in est else 0)))
-            for i in every]
+        (F.hll_sketch_estimate(sketch) + F.max(F.col("_key").isNull().cast("int"))).alias("distinct"))
+        .collect()}   # one row per column
+    data = [(i, f.name, found[i]["rows"] if i in found else 0,
+             float(found[i]["distinct"] if i in found else 0)) for i, f in enumerate(fields)]
     return df.sparkSession.createDataFrame(
         data, "ordinal int, column_name string, row_count bigint, approx_distinct double")

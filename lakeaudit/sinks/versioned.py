@@ -11,10 +11,20 @@ jobs upsert without duplicates after a failure.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+
+def _nothing_stored(error: AnalysisException) -> None:
+    """A missing path, or one that only empty batches were written to, means that
+    nothing is stored yet; other errors are errors."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
 
 
 class VersionedTable:
@@ -25,8 +35,8 @@ class VersionedTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema("version long").parquet(f"{self.path}/_commits")
-        except AnalysisException:
-            return None
+        except AnalysisException as e:
+            return _nothing_stored(e)
 
     def latest(self, before: int | None = None) -> int | None:
         """Newest committed version (below ``before`` if given)."""
@@ -68,7 +78,9 @@ class VersionedTable:
             new = updates
         else:
             drop = (replace_keys if replace_keys is not None else updates).select(*keys).distinct()
-            new = base.join(drop, list(keys), "left_anti").unionByName(updates)
+            drop = drop.toDF(*[f"_drop_{k}" for k in keys])
+            same = reduce(and_, [base[k].eqNullSafe(drop[f"_drop_{k}"]) for k in keys])
+            new = base.join(drop, same, "left_anti").unionByName(updates)
         return self.commit(new, version)
 
 
@@ -95,8 +107,12 @@ class BatchLog:
         filters on partition columns, so only matching folders are read."""
         try:
             df = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        except AnalysisException as e:
+            return _nothing_stored(e)
+        # A partition called 007 is a name, not a number.
+        df = self.spark.read.schema(StructType(
+            [StructField(f.name, StringType()) if f.name == "project" else f for f in df.schema])
+        ).parquet(self.path)
         if upto is not None:
             df = df.where(F.col("batch") <= upto)
         if where is not None:
