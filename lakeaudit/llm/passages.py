@@ -124,8 +124,9 @@ def shared_runs(docs: DataFrame, folder: str, run: int = RUN, min_words: int = M
         hashes, lowest = hashes[first][shared], lowest[shared]
         save(folder, f"runs-{shard}", hashes)
         save(folder, f"owner-{shard}", lowest)
-        return pa.table({"shard": [shard] * bool(len(hashes)), "first": hashes[:1].view(np.int64),
-                         "size": [len(hashes)] * bool(len(hashes))})
+        found = min(1, len(hashes))
+        return pa.table({"shard": np.full(found, shard), "first": hashes[:1].view(np.int64),
+                         "size": np.full(found, len(hashes))})
 
     rows = (docs.select(F.xxhash64("doc_id", "text"), as_bytes("text")).mapInArrow(gather, PACKED)
             .groupBy("shard").applyInArrow(meet, "shard bigint, first bigint, size bigint").collect())
