@@ -54,7 +54,7 @@ def path_tag(path: Column) -> Column:
 
 def below_zone(path: Column, zone: str | None = "clean") -> Column:
     """The part of a path below ``/projects/<p>/data/<zone>/``; null outside it."""
-    z = "[^/]+" if zone is None else zone
+    z = "[^/]+" if zone is None else rf"\Q{zone}\E"
     return _nonempty(F.regexp_extract(strip_authority(path),
                                       _ROOT + rf"[^/]+/data/{z}/(.+)$", 1))
 

@@ -37,6 +37,11 @@ def is_blank(text: Column) -> Column:
     return text.rlike(BLANK_PATTERN)
 
 
+def jvm_trim(text: Column) -> Column:
+    """The text without characters up to U+0020 at both ends."""
+    return F.regexp_replace(text, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
+
+
 def is_numeric(text: Column) -> Column:
     """True for text that parses as a Java float literal; null for null."""
     return text.rlike(NUMERIC_PATTERN)
@@ -62,7 +67,7 @@ def value_key(col: Column, dt: T.DataType) -> Column:
     """A string that identifies a value as Spark compares it natively.
 
     Binary values are keyed by their hex digits, nested values by their JSON
-    text; everything else by its Spark string form.  Float keys keep the raw
+    text with map entries in key order; everything else by its Spark string form.  Float keys keep the raw
     text (``-0.0`` and ``0.0`` are reconciled when counting distinct values).
     """
     if isinstance(dt, T.StringType):
@@ -70,10 +75,27 @@ def value_key(col: Column, dt: T.DataType) -> Column:
     if isinstance(dt, T.BinaryType):
         return F.hex(col)
     if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(col)
+        return F.to_json(_maps_in_order(col, dt))
     return col.cast("string")
 
 
+def _maps_in_order(col: Column, dt: T.DataType) -> Column:
+    """A nested value with the entries of its maps, at any depth, in key order."""
+    if isinstance(dt, T.MapType):
+        keys = F.array_sort(F.map_keys(col))
+        return F.map_from_arrays(keys, F.transform(keys, lambda k: _maps_in_order(col[k], dt.valueType)))
+    if isinstance(dt, T.ArrayType):
+        return F.transform(col, lambda v: _maps_in_order(v, dt.elementType)) if _has_map(dt) else col
+    if isinstance(dt, T.StructType) and _has_map(dt):
+        fields = [_maps_in_order(col.getField(f.name), f.dataType).alias(f.name) for f in dt.fields]
+        return F.when(col.isNotNull(), F.struct(*fields))
+    return col
+
+
+def _has_map(dt: T.DataType) -> bool:
+    return "map<" in dt.simpleString()
+
+
 def key_text(key: Column, dt: T.DataType) -> Column:
     """The Spark string form of a value, recovered from its ``value_key``."""
     if isinstance(dt, T.BinaryType):

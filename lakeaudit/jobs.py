@@ -11,12 +11,12 @@ of timestamps are rendered in UTC.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 from pyspark.sql import functions as F
 
 from lakeaudit.functions import paths as P
 from lakeaudit.functions.keywords import PERSONAL_DATA_KEYWORDS
-from lakeaudit.operators import audit, catalog, inventory, profile as prof, sensitivity
+from lakeaudit.operators import audit, catalog, inventory, privacy, profile as prof, sensitivity
 from lakeaudit.plans import catalogs as plans
 from lakeaudit.plans import profiles as profile_plans
 from lakeaudit.session import new_work_dir, use_utc
@@ -334,6 +334,13 @@ def profile_display_table(spark: SparkSession, d: str) -> DataFrame:
     return prof.display_table(prof.profile(_table(spark, d, "postal_returns")))
 
 
+def profile_nested_columns(spark: SparkSession, d: str) -> DataFrame:
+    """Profile of the array, map and struct columns of member_accounts, as JSON."""
+    df = _table(spark, d, "member_accounts")
+    nested = [f.name for f in df.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    return prof.profile(df, columns=nested).select(*PROFILE_COLUMNS)
+
+
 def profile_sensitive_columns(spark: SparkSession, d: str) -> DataFrame:
     """Profiles of keyword-named columns across the business tables."""
     out = None
@@ -390,6 +397,28 @@ def unhashed_email_quarantine(spark: SparkSession, d: str) -> DataFrame:
     return routed.where("route = 'quarantine'").select(*df.columns)
 
 
+# ---- personal data ---------------------------------------------------------
+
+def anonymise_gift_receipts(spark: SparkSession, d: str) -> DataFrame:
+    """gift_receipts stored with names, e-mail addresses and phone numbers hashed."""
+    path = new_work_dir(spark, "anonymised_receipts")
+    privacy.anonymise(_table(spark, d, "gift_receipts"),
+                      ["name", "firstname", "email", "telephone"]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def lake_deletion_list(spark: SparkSession, d: str, as_of: str = "2023-03-01") -> DataFrame:
+    """Files of datasets with personal data loaded over three years ago."""
+    lf, fc = _lake(spark, d)
+    return privacy.lake_deletion_list(lf, fc, as_of)
+
+
+def singling_out_risk(spark: SparkSession, d: str) -> DataFrame:
+    """How many clients the readable columns of gift_receipts single out."""
+    return privacy.singling_out_risk(_table(spark, d, "gift_receipts"), "code_client",
+                                     ["civilite", "code_magasin", "date_ticket", "montant_ticket"])
+
+
 # ---- report jobs -----------------------------------------------------------
 
 def project_catalog(spark: SparkSession, d: str, project: str = "alpha") -> DataFrame:

@@ -80,7 +80,7 @@ def partition_columns(files: DataFrame) -> DataFrame:
                  F.min("p.pos").alias("pos")))
 
 
-def _catalog(lake_files: DataFrame, file_columns: DataFrame, date_column: str) -> DataFrame:
+def _catalog(lake_files: DataFrame, file_columns: DataFrame, date_column: str, zone: str) -> DataFrame:
     """Catalog rows with ordinals and each dataset's latest load date.
 
     One join of footers to data files feeds one aggregation by catalog key;
@@ -89,7 +89,7 @@ def _catalog(lake_files: DataFrame, file_columns: DataFrame, date_column: str) -
     partition columns after the last footer column and spreads the
     dataset's latest load date over its rows.
     """
-    files = data_files(lake_files)
+    files = data_files(lake_files, zone)
     foot = dataset_footers(files, file_columns)
     d, t = _load_dates(foot, date_column)
     rows = foot.select(*CATALOG_KEYS, "ordinal", F.lit(None).cast("int").alias("_pos"), d, t)
@@ -112,7 +112,7 @@ def _catalog(lake_files: DataFrame, file_columns: DataFrame, date_column: str) -
 
 
 def schema_catalog(lake_files: DataFrame, file_columns: DataFrame,
-                   with_partitions: bool = True) -> DataFrame:
+                   with_partitions: bool = True, zone: str = "clean") -> DataFrame:
     """One row per column of every dataset, Spark type names in Scala spelling.
 
     Columns: ``project, dataset_path, column_name, data_type, ordinal`` where
@@ -122,13 +122,13 @@ def schema_catalog(lake_files: DataFrame, file_columns: DataFrame,
     a zone belong to no dataset and are not catalogued.
     """
     if not with_partitions:
-        return (dataset_footers(data_files(lake_files), file_columns)
+        return (dataset_footers(data_files(lake_files, zone), file_columns)
                 .groupBy(*CATALOG_KEYS).agg(F.min("ordinal").alias("ordinal")))
-    return _catalog(lake_files, file_columns, DATE_COLUMN).drop("last_process_date")
+    return _catalog(lake_files, file_columns, DATE_COLUMN, zone).drop("last_process_date")
 
 
 def latest_process_date(lake_files: DataFrame, file_columns: DataFrame,
-                        date_column: str = DATE_COLUMN) -> DataFrame:
+                        date_column: str = DATE_COLUMN, zone: str = "clean") -> DataFrame:
     """Latest load date of every dataset, as text (null when undated).
 
     Sources: the ``<date_column>=`` directory of data files that hold rows
@@ -136,7 +136,7 @@ def latest_process_date(lake_files: DataFrame, file_columns: DataFrame,
     ``date_column``.  Dates are compared as dates; a string load-date column
     is compared as text, the way the column itself sorts.
     """
-    files = data_files(lake_files)
+    files = data_files(lake_files, zone)
     datasets = (files.where(F.col("dataset_path").isNotNull())
                 .select("project", "dataset_path").distinct())
     foot = dataset_footers(files, file_columns)
@@ -150,9 +150,9 @@ def latest_process_date(lake_files: DataFrame, file_columns: DataFrame,
 
 
 def catalog_with_freshness(lake_files: DataFrame, file_columns: DataFrame,
-                           date_column: str = DATE_COLUMN) -> DataFrame:
+                           date_column: str = DATE_COLUMN, zone: str = "clean") -> DataFrame:
     """The schema catalog with each dataset's latest load date on every row."""
-    return _catalog(lake_files, file_columns, date_column)
+    return _catalog(lake_files, file_columns, date_column, zone)
 
 
 def manifest_projects(roots: DataFrame, zone: str = "clean", distinct: bool = True) -> DataFrame:

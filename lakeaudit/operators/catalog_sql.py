@@ -340,3 +340,17 @@ SELECT project, count(*) AS datasets, count(*) FILTER (WHERE s) AS sensitive_dat
        END AS pct_sensitive_rows
 FROM fixed JOIN sized USING (project, dataset_path)
 GROUP BY project"""
+
+LAKE_DELETION_LIST = "WITH" + DATA_FILES_CTE + """,
+datasets AS (
+  SELECT d.project, d.dataset_path, bool_or(coalesce(c.column_name IN ('mobile_', 'email', 'nom'), false)) AS personal
+  FROM data_files d LEFT JOIN file_columns c USING (file_path)
+  WHERE d.dataset_path IS NOT NULL GROUP BY ALL),
+owned AS (
+  SELECT e.file_path, e.project, s.dataset_path, s.personal, e.size_bytes,
+         coalesce(try_strptime(regexp_extract(e.dir, '(^|/)ldm_process_date=([^/]*)', 2), '%Y-%m-%d')::DATE,
+                  timezone('UTC', e.modified_at)::DATE) AS load_date,
+         row_number() OVER (PARTITION BY e.file_path ORDER BY length(s.dataset_path) DESC) AS nearest
+  FROM entries e JOIN datasets s ON e.project = s.project AND starts_with(e.rel, s.dataset_path || '/'))
+SELECT file_path, project, dataset_path, load_date, size_bytes
+FROM owned WHERE nearest = 1 AND personal AND load_date < DATE '2020-03-01'"""

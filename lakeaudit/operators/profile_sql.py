@@ -7,6 +7,8 @@ units (a supplementary character counts 2).
 
 from __future__ import annotations
 
+from itertools import combinations
+
 BLANK_RE = r"^[\x00-\x20]*$"
 NUMERIC_RE = (r"^[\x00-\x20]*[+-]?(NaN|Infinity|(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
               r"|0[xX]([0-9a-fA-F]+(\.[0-9a-fA-F]*)?|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)"
@@ -189,3 +191,12 @@ FROM ({profile_sql})"""
 
 PROFILE_DISPLAY_TABLE = _display(PROFILE_POSTAL_RETURNS)
 PROFILE_REPORT_EXPORT = _display(PROFILE_CONTACT_EVENTS)
+
+_READABLE = ("civilite", "code_magasin", "date_ticket", "montant_ticket")
+SINGLING_OUT_RISK = "\nUNION ALL\n".join(f"""
+SELECT '{",".join(s)}' AS column_set, count(*)::BIGINT AS combinations,
+       (count(*) FILTER (WHERE clients = 1))::BIGINT AS unique_combinations,
+       count(DISTINCT CASE WHEN clients = 1 THEN client END)::BIGINT AS exposed_clients
+FROM (SELECT count(DISTINCT code_client) AS clients, any_value(code_client) AS client
+      FROM gift_receipts WHERE code_client IS NOT NULL GROUP BY {",".join(s)})"""
+    for n in range(1, 5) for s in combinations(_READABLE, n))

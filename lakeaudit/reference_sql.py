@@ -49,6 +49,8 @@ def all_reference_sql() -> dict[str, str]:
         "footer_null_rates": C.FOOTER_NULL_RATES,
         "sensitive_row_exposure": C.SENSITIVE_ROW_EXPOSURE,
         "project_from_path": C.PROJECT_FROM_PATH,
+        "lake_deletion_list": C.LAKE_DELETION_LIST,
+        "singling_out_risk": P.SINGLING_OUT_RISK,
         "profile_history_upsert": P.PROFILE_HISTORY_UPSERT,
         "profile_display_table": P.PROFILE_DISPLAY_TABLE,
         "profile_report_export": P.PROFILE_REPORT_EXPORT,
