@@ -48,10 +48,10 @@ def _table(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
 
-def _per_table_profiles(tables: dict[str, DataFrame]) -> DataFrame:
+def _per_table_measures(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in tables.items():
-        p = prof.profile(df).select(F.lit(name).alias("table_name"), "*")
+        p = prof.measures(df).select(F.lit(name).alias("table_name"), "*")
         out = p if out is None else out.unionByName(p)
     return out
 
@@ -241,35 +241,35 @@ def distinct_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def blank_counts(spark: SparkSession, d: str) -> DataFrame:
     """Blank values in every gift_receipts column."""
-    return prof.profile(_table(spark, d, "gift_receipts")).select("column_name", "blank_count")
+    return prof.measures(_table(spark, d, "gift_receipts")).select("column_name", "blank_count")
 
 
 def numeric_counts(spark: SparkSession, d: str) -> DataFrame:
     """Values that read as Java float literals in every gift_receipts column."""
-    return prof.profile(_table(spark, d, "gift_receipts")).select("column_name", "numeric_count")
+    return prof.measures(_table(spark, d, "gift_receipts")).select("column_name", "numeric_count")
 
 
 def length_range(spark: SparkSession, d: str) -> DataFrame:
     """Longest and shortest text of every contact_events column."""
-    return prof.profile(_table(spark, d, "contact_events")).select(
+    return prof.measures(_table(spark, d, "contact_events")).select(
         "column_name", "max_length", "min_length")
 
 
 def null_counts(spark: SparkSession, d: str) -> DataFrame:
     """Nulls in every column of every business table."""
-    return _per_table_profiles(_business(spark, d)).select("table_name", "column_name",
+    return _per_table_measures(_business(spark, d)).select("table_name", "column_name",
                                                            "null_count")
 
 
 def fill_rates(spark: SparkSession, d: str) -> DataFrame:
     """Share of filled values in every column of every business table."""
-    return _per_table_profiles(_business(spark, d)).select("table_name", "column_name",
+    return _per_table_measures(_business(spark, d)).select("table_name", "column_name",
                                                            "pct_filled")
 
 
 def numeric_rates(spark: SparkSession, d: str) -> DataFrame:
     """Share of numeric values in every column of every business table."""
-    return _per_table_profiles(_business(spark, d)).select("table_name", "column_name",
+    return _per_table_measures(_business(spark, d)).select("table_name", "column_name",
                                                            "pct_numeric")
 
 

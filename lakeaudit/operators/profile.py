@@ -146,6 +146,19 @@ def profile(df: DataFrame, keys: Sequence[str] = (),
     return _fold(plan, frequency_table(df, keys, columns), df.sparkSession)
 
 
+def measures(df: DataFrame, keys: Sequence[str] = (),
+             columns: Sequence[str] | None = None) -> DataFrame:
+    """The profile without ``distinct_count``.
+
+    Nothing else needs the value frequencies, so each task sends one row per
+    column instead of its distinct values."""
+    plan = _Plan(df, keys, columns)
+    if not plan.measured:
+        raise ValueError("no column to measure")
+    rows = plan.long_values().withColumn("_n", F.lit(1))
+    return _fold(plan, rows, df.sparkSession).drop("distinct_count")
+
+
 def frequency_table(df: DataFrame, keys: Sequence[str] = (),
                     columns: Sequence[str] | None = None) -> DataFrame:
     """The profile's intermediate state: ``(_k..., _ord, _key, _n)``, the

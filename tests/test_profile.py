@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeaudit.operators.profile import (
-    approx_distinct_profile, display_table, profile, top_values, value_frequencies)
+    approx_distinct_profile, display_table, measures, profile, top_values, value_frequencies)
 from tests.conftest import data_dir
 
 GOLDEN_SQL = """select 'vendor1' provider, 'email' channel, 42 source_donnee_id,
@@ -181,3 +181,11 @@ def test_approx_distinct_against_exact_on_contact_events(spark):
             assert got == n, name
         else:
             assert abs(got - n) <= 0.05 * n, name
+
+
+def test_measures_equal_the_profile_but_shuffle_no_values(spark):
+    df = spark.range(1000).selectExpr("id", "cast(id % 7 as string) s", "nullif(id % 3, 0) n")
+    found = measures(df)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_ord") == plan.count("Exchange") == 1
+    assert sorted(found.collect()) == sorted(profile(df).drop("distinct_count").collect())
