@@ -27,14 +27,16 @@ from lakeaudit.llm.batches import as_bytes, plain_words, small_batches
 from lakeaudit.llm.sorted_arrays import PACKED, Mapped, Shards, firsts, packed, save, shards_of, unpacked
 from lakeaudit.session import new_work_dir
 
-RUN = 3
+RUN = 6
 MIN_WORDS = 8
 # Shorter repeats are everyday phrases and headings, and stay.
-MIN_PASSAGE = 30
-# One word in so many ends a piece within a sentence.
-CUT_EVERY = 10
-# Text bytes whose runs make up one shard of the hashes.
-SHARD = 32 << 20
+MIN_PASSAGE = 35
+# One word in so many ends a piece within a sentence.  Short pieces lose little of
+# a passage at its ends, where its first and last piece hold other words too.
+CUT_EVERY = 3
+# Text bytes whose runs make up one shard of the hashes, and are read at a time.
+SHARD = 16 << 20
+BATCH = 3 << 20
 
 _TOKEN = re.compile(rb"\s*\S+\s*")
 _SENTENCE_END = re.compile(rb"[.!?][\"')\]]*\s*$|\n")
@@ -66,13 +68,22 @@ def pieces(text: bytes, cuts: Cuts) -> list[bytes]:
 
 
 def runs(text: bytes | None, cuts: Cuts, run: int = RUN, min_words: int = MIN_WORDS) -> list[tuple]:
-    """(hash, first piece) of every ``run`` consecutive pieces that hold at least
-    ``min_words`` words.  Upper case and punctuation make no difference."""
-    words = [plain_words(p) for p in pieces(text or b"", cuts)]
-    joined = [b" ".join(w) for w in words]
-    digest = xxhash.xxh64_intdigest
-    return [(digest(b" ".join(joined[i:i + run])) - (1 << 63), i)
-            for i in range(len(words) - run + 1) if sum(map(len, words[i:i + run])) >= min_words]
+    """(hash, first piece, piece after) of every run of ``run`` consecutive pieces,
+    or of more where these hold fewer than ``min_words`` words.  Upper case,
+    punctuation and pieces without words make no difference."""
+    words = [(i, w) for i, p in enumerate(pieces(text or b"", cuts)) if (w := plain_words(p))]
+    joined = [b" ".join(w) for _, w in words]
+    until = [0, *itertools.accumulate(len(w) for _, w in words)]
+    found, stop = [], run
+    for first in range(len(words) - run + 1):
+        stop = max(stop, first + run)
+        while stop < len(words) and until[stop] - until[first] < min_words:
+            stop += 1
+        if until[stop] - until[first] < min_words:
+            break
+        digest = xxhash.xxh64_intdigest(b" ".join(joined[first:stop]))
+        found.append((digest - (1 << 63), words[first][0], words[stop - 1][0] + 1))
+    return found
 
 
 def without(parts: list[bytes], repeated: set[int], min_passage: int) -> tuple[bytes, int]:
@@ -87,11 +98,11 @@ def without(parts: list[bytes], repeated: set[int], min_passage: int) -> tuple[b
 
 
 def _run_hashes(texts, run: int, min_words: int, cuts: Cuts):
-    """Hashes of all runs in some texts, and for each its text and first piece."""
+    """Hashes of all runs in some texts, and for each its text and pieces."""
     found = [runs(t, cuts, run, min_words) for t in texts]
-    flat = np.array([r for f in found for r in f], np.int64).reshape(-1, 2)
+    flat = np.array([r for f in found for r in f], np.int64).reshape(-1, 3)
     text = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    return np.ascontiguousarray(flat[:, 0]).view(np.uint64), text, flat[:, 1]
+    return np.ascontiguousarray(flat[:, 0]).view(np.uint64), text, flat[:, 1:]
 
 
 def shared_runs(docs: DataFrame, folder: str, run: int = RUN, min_words: int = MIN_WORDS) -> Shards:
@@ -104,7 +115,7 @@ def shared_runs(docs: DataFrame, folder: str, run: int = RUN, min_words: int = M
 
     def gather(batches):
         cuts = Cuts()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH):
             keys = batch.column(0).to_numpy().view(np.uint64)
             hashes, text, _ = _run_hashes(batch.column(1).to_pylist(), run, min_words, cuts)
             order = np.lexsort((keys[text], hashes))
@@ -151,11 +162,11 @@ def remove_repeats(docs: DataFrame, removed: str | None = None, run: int = RUN,
 
     def clean(batches):
         cuts, mapped = Cuts(), Mapped(folder)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH):
             *columns, keys = batch.columns
             keys = keys.to_numpy().view(np.uint64)
             texts = columns[place].cast(pa.binary()).to_pylist()
-            hashes, text, first = _run_hashes(texts, run, min_words, cuts)
+            hashes, text, span = _run_hashes(texts, run, min_words, cuts)
             each, back = np.unique(hashes, return_inverse=True)
             at, (owner,) = known.find(mapped, each, {"owner": np.uint64})
             # A repeat stands in a later document, or later in its own one.
@@ -163,8 +174,8 @@ def remove_repeats(docs: DataFrame, removed: str | None = None, run: int = RUN,
             again[np.unique(np.stack([text, back], 1), axis=0, return_index=True)[1]] = False
             again |= (at[back] >= 0) & (owner[back] != keys[text])
             found: dict[int, set] = {}
-            for i, a in zip(text[again].tolist(), first[again].tolist()):
-                found.setdefault(i, set()).update(range(a, a + run))
+            for i, (first, stop) in zip(text[again].tolist(), span[again].tolist()):
+                found.setdefault(i, set()).update(range(first, stop))
             gone = np.zeros(len(texts), np.int32)
             for i, repeated in found.items():
                 texts[i], gone[i] = without(pieces(texts[i], cuts), repeated, min_passage)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeaudit.llm import (chat, decontaminate, language_model, licenses, mixture, near_duplicates,
                            neighbours, passages, toxicity, urls)
 from lakeaudit.session import new_work_dir
@@ -41,8 +42,8 @@ def test_benchmark_windows(spark):
         found = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated)
                  for r in decontaminate.find_benchmark(table, benchmark, size).collect()}
         assert found == {0: (15, 13, ["1"], True), 1: (12, 0, [], False), 2: (4, 2, ["2"], True), 3: (0, 0, [], False)}
-    kept = decontaminate.drop_contaminated(table, benchmark)
-    assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == {1, 3}
+        kept = decontaminate.drop_contaminated(table, benchmark, size)
+        assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == {1, 3}
 
 
 def test_url_rules():
@@ -59,11 +60,13 @@ def test_url_rules():
 
 
 def test_license_labels(spark):
-    table = docs(spark, "Licensed under CC BY-NC 4.0.", "mit license MIT License apache license", None, "none here")
+    table = docs(spark, "Licensed under CC BY-NC 4.0.", "mit license MIT License apache license", None, "none here",
+                 "SPDX-License-Identifier: MIT", "under the GNU GPL v3")
     found = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels)
              for r in licenses.scan_licenses(table).collect()}
     assert found == {0: (7, 1, 2, 2, "cc-by", "cc-by,cc-by-nc"), 1: (6, 3, 0, 4, "apache,mit", "apache,mit"),
-                     2: (0, 0, None, None, "", ""), 3: (2, 0, None, None, "", "")}
+                     2: (0, 0, None, None, "", ""), 3: (2, 0, None, None, "", ""),
+                     4: (4, 0, None, None, "", "mit"), 5: (5, 0, None, None, "", "gpl-3.0")}
 
 
 def test_near_duplicates_link_through_others(spark):
@@ -94,6 +97,21 @@ def test_repeated_passage_stays_once(spark):
     assert own[0] in out[0] and "own1x40" in out[1] and (out[2], out[3], out[4]) == (own[2], None, "")
 
 
+def test_passages_are_found_anywhere_in_running_text(spark):
+    """Passages of 51 words, without any full stop, in the middle of other words;
+    and one of which every word is a line of its own."""
+    def words(name, n):
+        return [f"{name}x{i}" for i in range(n)]
+    shared = [words(f"p{d}", 51) for d in range(60)]
+    texts = [" ".join(words(f"{side}{d}", 30 + d) + p + words(f"{side}{d}end", 20))
+             for side in "ab" for d, p in enumerate(shared)]
+    lines = ["\n".join(words("line", 60) + words(side, 9)) for side in "ab"]
+    out = {r.doc_id: r for r in passages.remove_repeats(docs(spark, *texts, *lines), removed="gone").collect()}
+    caught = sum(bool(out[d].gone or out[d + 60].gone) for d in range(60))
+    assert caught >= 58 and out[120].gone + out[121].gone > 50
+    assert all(f"a{d}x5 " in out[d].text and f"b{d}x5 " in out[d + 60].text for d in range(60))
+
+
 def test_mixture_meets_entropy_and_budget(spark):
     sources = spark.createDataFrame([("a", 900), ("b", 90), ("c", 10)], "origin string, tokens bigint")
     exponent = mixture.bisect_exponent(sources, entropy=0.9)
@@ -162,6 +180,13 @@ def test_chats_read_back_and_share_turns(spark):
     assert row["turns"][2] == {"start": 7, "stop": 11, "attends": [{"start": 0, "stop": 4}]}
 
 
+def test_pipeline_returns_documents_with_their_use(spark, tmp_path):
+    table = docs(spark, *(f"text {i} " + " ".join(f"w{i}x{j}" for j in range(40)) for i in range(30)))
+    used = corpus_pipeline.training_mixture(spark, table, str(tmp_path))
+    assert used.columns == [*table.columns[:-1], "tokens", "epoch", "block", "place"]
+    assert {r.tokens for r in used.collect()} == {42}
+
+
 @pytest.mark.parametrize("rows", ["odd", "empty"])
 def test_odd_and_empty_tables(spark, rows):
     table = odd(spark) if rows == "odd" else odd(spark).limit(0)
