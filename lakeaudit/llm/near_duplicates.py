@@ -7,8 +7,9 @@ half has a tree of its own and is searched within that smaller radius.
 A level of a tree measures the Hamming distance to a vantage point and sends
 near fingerprints inwards, far ones outwards; the path is the shard.  By the
 triangle inequality, linked fingerprints have nearly equal distances, so they
-part only at a level where one lies just beyond the boundary.  Such boundary
-fingerprints also go to the inner shard, where the two meet.  Shards compare
+part only at a level where one lies just inside the boundary.  Such boundary
+fingerprints also go to the outer shard, where the two meet; as slightly more
+fingerprints lie inside, this also keeps the shards even.  Shards compare
 whole fingerprints exactly and return a link to one representative, never all
 pairs.
 """
@@ -66,14 +67,14 @@ def vantage_points(levels: int, seed: int = 11) -> np.ndarray:
 
 def shards(half: np.ndarray, points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """(index, shard) of every shard in which a half-fingerprint can meet those
-    within ``radius``: its own, and inner ones across a boundary."""
+    within ``radius``: its own, and outer ones across a boundary."""
     index, shard = np.arange(len(half)), np.zeros(len(half), np.int64)
     for point in points:
         distance = np.bitwise_count(half[index] ^ point)
         outside = distance > 16
-        crossing = outside & (distance <= 16 + radius)
+        crossing = ~outside & (distance > 16 - radius)
         index = np.concatenate([index, index[crossing]])
-        shard = np.concatenate([2 * shard + outside, 2 * shard[crossing]])
+        shard = np.concatenate([2 * shard + outside, 2 * shard[crossing] + 1])
     return index, shard
 
 
