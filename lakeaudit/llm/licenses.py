@@ -10,6 +10,7 @@ Everything is a column expression on the document's own row.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,15 +83,19 @@ STATEMENTS = {
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_GATE = "(?i)licen[cs]e|cc[^a-z0-9]+by|cc0|creative|commons|domain|rights"
+_GATE = "(?i)licen[cs]e|gpl|cc[^a-z0-9]+by|cc0|creative|commons|domain|rights"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def signature_rules() -> list[dict]:
-    """Every way of stating every name, and the phrases that always count."""
+    """Every way of stating every name, licence identifiers as source files carry
+    them, and the phrases that always count."""
     rules = [{"label": label, "priority": priority, "base": False, "keyword": keyword,
               "pattern": f" {form.format(f'(?:{name})')}(?= )"}
              for label, keyword, name in NAMES for priority, form in STATEMENTS.items()]
+    rules += [{"label": label, "priority": 100, "base": False, "keyword": "spdx license identifier",
+               "pattern": f" spdx license identifier {re.sub('[-.]', ' ', label)}(?= )"}
+              for label in sorted({label for label, *_ in NAMES})]
     return rules + [{"label": label, "priority": 50, "base": True, "keyword": phrase,
                      "pattern": f" {phrase}(?= )"} for phrase, label in PHRASES.items()]
 
