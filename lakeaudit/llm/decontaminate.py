@@ -156,17 +156,19 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame,
                     F.col("hit_items").alias("items")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame,
+                      max_bytes: int = MAX_BENCHMARK_BYTES) -> DataFrame:
     """The documents that no benchmark part contaminates, with all their columns.
 
-    Each part of the benchmark judges by its own hits after the first has been
-    applied, so a benchmark beyond ``MAX_BENCHMARK_BYTES`` is filtered through
-    ``find_benchmark``, which adds the hits of all parts up.
+    A benchmark of several parts needs their hits added up before it can judge, so
+    the documents are then joined with the contaminated ones by id and text.
     """
-    parts = benchmark_parts(benchmark)
+    parts = benchmark_parts(benchmark, max_bytes)
     if len(parts) > 1:
-        bad = find_benchmark(docs, benchmark).where("contaminated").select("doc_id").distinct()
-        return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+        key = F.xxhash64("doc_id", "text")
+        found = find_benchmark(docs.select(key.alias("doc_id"), "text"), benchmark, max_bytes)
+        bad = found.where("contaminated").select(F.col("doc_id").alias("bad")).distinct()
+        return docs.join(bad, key == F.col("bad"), "left_anti")
     items = _broadcast(docs, parts[0])
 
     def make():
