@@ -37,8 +37,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def training_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and order the documents so that the sources have their weights."""
-    return mixture.mix(docs)
+    """Repeat and order the documents so that the sources have their weights.
+
+    The columns that tell how a document is used replace any of the same name."""
+    mixed = mixture.mix(docs)
+    added = mixed.columns[1:]
+    return mixed.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in added], *added)
 
 
 STAGES = [
