@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeaudit.functions import paths as P
+from lakeaudit.session import cut_lineage
 
 
 def listing_entries(lake_files: DataFrame, zone: str = "clean") -> DataFrame:
@@ -47,6 +48,11 @@ def listing_entries(lake_files: DataFrame, zone: str = "clean") -> DataFrame:
             .withColumn("dataset_path", P.dataset_of(F.col("rel_path"))))
 
 
+def of_project(files: DataFrame, project: str) -> DataFrame:
+    """The rows of a listing or footer table that belong to one project."""
+    return files.where(P.project_of(F.col("file_path")) == project)
+
+
 def data_files(lake_files: DataFrame, zone: str = "clean") -> DataFrame:
     """Parquet data files with ``project`` and ``dataset_path`` (null for
     files directly in the zone) and layout flags."""
@@ -111,14 +117,12 @@ def sorted_file_inventory(lake_files: DataFrame, project: str) -> DataFrame:
     earlier partitions (a table with one row per partition), so no single task
     ever sees all paths.
     """
-    files = (data_files(lake_files).where(F.col("project") == project)
-             .select("file_path"))
+    files = data_files(of_project(lake_files, project)).select("file_path")
     ranked = (files.repartitionByRange("file_path")
               .sortWithinPartitions("file_path")
               .withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy("_pid").orderBy("file_path")
     ranked = ranked.withColumn("_local", F.row_number().over(w))
-    from lakeaudit.session import cut_lineage
     ranked = cut_lineage(ranked)
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -164,17 +168,17 @@ def nested_dataset_discovery(lake_files: DataFrame, file_columns: DataFrame) ->
     cands = (direct.unionByName(via_data)
              .where(F.col("dir").isNotNull() & (F.col("dir") != ""))
              .distinct())
-    # Pair each candidate with itself and each directory above it.  A
-    # candidate is shadowed when one of the directories above it is a
-    # candidate too: a window over each directory tells whether it is one.
+    # Small, one row per directory with data, and used three times below.
+    cands = cut_lineage(cands)
+    # A candidate is shadowed when a directory above it is a candidate too.  All
+    # datasets of a project may lie below one directory; its candidate is a
+    # single row, so Spark can split or broadcast this join.
     segs = F.split(F.col("dir"), "/")
-    levels = F.transform(F.sequence(F.lit(1), F.size(segs)),
-                         lambda k: F.array_join(F.slice(segs, 1, k), "/"))
-    pairs = cands.select("project", "dir", F.explode(levels).alias("anc"))
-    w = Window.partitionBy("project", "anc")
-    flagged = pairs.withColumn("_anc_is_dataset", F.bool_or(F.col("dir") == F.col("anc")).over(w))
-    shadow = F.bool_or(F.col("_anc_is_dataset") & (F.col("dir") != F.col("anc")))
-    return (flagged.groupBy("project", "dir").agg(shadow.alias("_shadowed"))
-            .where(~F.col("_shadowed"))
+    above = F.transform(F.sequence(F.lit(1), F.size(segs)),
+                        lambda k: F.array_join(F.slice(segs, 1, k - 1), "/"))
+    pairs = cands.select("project", "dir", F.explode(above).alias("anc"))
+    shadowed = (pairs.join(cands.select("project", F.col("dir").alias("anc")), ["project", "anc"], "left_semi")
+                .select("project", "dir").distinct())
+    return (cands.join(shadowed, ["project", "dir"], "left_anti")
             .select("project", F.col("dir").alias("dataset_path"),
                     F.size(F.split(F.col("dir"), "/")).cast("int").alias("depth")))

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeaudit.operators.profile import frequency_table, merge_frequencies, profile_from_frequencies
-from lakeaudit.sinks.versioned import BatchLog
+from lakeaudit.sinks.batch_log import BatchLog
 
 
 def stream_profile(stream: DataFrame, state_dir: str, checkpoint_dir: str,
