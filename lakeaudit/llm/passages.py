@@ -38,52 +38,82 @@ CUT_EVERY = 3
 SHARD = 16 << 20
 BATCH = 3 << 20
 
+# An odd number without a pattern in its bits.
+_BASE = 0x9E3779B97F4A7C15
 _TOKEN = re.compile(rb"\s*\S+\s*")
 _SENTENCE_END = re.compile(rb"[.!?][\"')\]]*\s*$|\n")
 
 
-class Cuts(dict):
-    """Whether a piece ends after a word, remembered by the word as written."""
+class Tokens(dict):
+    """For a word as written: its plain form, the number of plain words in it and
+    whether a piece ends after it.  The empty word stands for the end of a text."""
 
-    def __missing__(self, token: bytes) -> bool:
+    def __missing__(self, token: bytes) -> tuple[bytes, int, bool]:
         if len(self) >= 500_000:
             self.clear()
         words = plain_words(token)
-        ends = bool(_SENTENCE_END.search(token)) or bool(words) and zlib.crc32(words[-1]) % CUT_EVERY == 0
-        self[token] = ends
-        return ends
+        ends = (not token or bool(_SENTENCE_END.search(token))
+                or bool(words) and zlib.crc32(words[-1]) % CUT_EVERY == 0)
+        value = self[token] = b" ".join(words), len(words), ends
+        return value
 
 
-def pieces(text: bytes, cuts: Cuts) -> list[bytes]:
+def pieces(text: bytes, known: Tokens) -> list[bytes]:
     """The text cut into pieces; joined, they are the text again."""
-    out, run = [], []
+    out, part = [], []
     for token in _TOKEN.findall(text):
-        run.append(token)
-        if cuts[token]:
-            out.append(b"".join(run))
-            run = []
-    if run:
-        out.append(b"".join(run))
+        part.append(token)
+        if known[token][2]:
+            out.append(b"".join(part))
+            part = []
+    if part:
+        out.append(b"".join(part))
     return out or [text] * bool(text)
 
 
-def runs(text: bytes | None, cuts: Cuts, run: int = RUN, min_words: int = MIN_WORDS) -> list[tuple]:
-    """(hash, first piece, piece after) of every run of ``run`` consecutive pieces,
-    or of more where these hold fewer than ``min_words`` words.  Upper case,
-    punctuation and pieces without words make no difference."""
-    words = [(i, w) for i, p in enumerate(pieces(text or b"", cuts)) if (w := plain_words(p))]
-    joined = [b" ".join(w) for _, w in words]
-    until = [0, *itertools.accumulate(len(w) for _, w in words)]
-    found, stop = [], run
-    for first in range(len(words) - run + 1):
-        stop = max(stop, first + run)
-        while stop < len(words) and until[stop] - until[first] < min_words:
-            stop += 1
-        if until[stop] - until[first] < min_words:
-            break
-        digest = xxhash.xxh64_intdigest(b" ".join(joined[first:stop]))
-        found.append((digest - (1 << 63), words[first][0], words[stop - 1][0] + 1))
-    return found
+def run_hashes(texts, known: Tokens, run: int = RUN, min_words: int = MIN_WORDS):
+    """Of every run of pieces in some texts: its hash, its text, and its first
+    piece and the piece after.
+
+    A run is ``run`` consecutive pieces, or more where these hold fewer than
+    ``min_words`` words.  Upper case, punctuation and pieces without words make no
+    difference.  Each piece is hashed once; a run's hash is the polynomial of its
+    pieces' hashes, taken from running sums.
+    """
+    digest, prints, sizes, places = xxhash.xxh64_intdigest, [], [], []
+    for number, text in enumerate(texts):
+        piece, part, size = 0, [], 0
+        for token in [*_TOKEN.findall(text or b""), b""]:
+            plain, words, ends = known[token]
+            if words:
+                part.append(plain)
+                size += words
+            if ends:
+                if size:
+                    prints.append(digest(b" ".join(part)))
+                    sizes.append(size)
+                    places.append((number, piece))
+                    part, size = [], 0
+                piece += 1
+    n = len(prints)
+    text, piece = np.array(places, np.int64).reshape(-1, 2).T
+    until = np.concatenate([[0], np.cumsum(np.array(sizes, np.int64))])
+    first = np.arange(n)
+    stop = np.maximum(first + run, np.searchsorted(until, until[:-1] + min_words))
+    first, stop = first[stop <= n], stop[stop <= n]
+    within = text[first] == text[stop - 1]
+    first, stop = first[within], stop[within]
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(np.array(prints, np.uint64) * _powers(_BASE, n), out=sums[1:])
+    hashes = (sums[stop] - sums[first]) * _powers(pow(_BASE, -1, 1 << 64), n)[first]
+    return hashes, text[first], np.stack([piece[first], piece[stop - 1] + 1], 1)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a number, modulo 2**64."""
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
 
 
 def without(parts: list[bytes], repeated: set[int], min_passage: int) -> tuple[bytes, int]:
@@ -97,14 +127,6 @@ def without(parts: list[bytes], repeated: set[int], min_passage: int) -> tuple[b
     return b"".join(p for i, p in enumerate(parts) if i not in gone), len(gone)
 
 
-def _run_hashes(texts, run: int, min_words: int, cuts: Cuts):
-    """Hashes of all runs in some texts, and for each its text and pieces."""
-    found = [runs(t, cuts, run, min_words) for t in texts]
-    flat = np.array([r for f in found for r in f], np.int64).reshape(-1, 3)
-    text = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    return np.ascontiguousarray(flat[:, 0]).view(np.uint64), text, flat[:, 1:]
-
-
 def shared_runs(docs: DataFrame, folder: str, run: int = RUN, min_words: int = MIN_WORDS) -> Shards:
     """Store the hashes of runs that stand in several documents, each with the
     smallest key among these documents."""
@@ -114,10 +136,10 @@ def shared_runs(docs: DataFrame, folder: str, run: int = RUN, min_words: int = M
     bits = max(1, int(size // SHARD).bit_length())
 
     def gather(batches):
-        cuts = Cuts()
+        known = Tokens()
         for batch in small_batches(batches, BATCH):
             keys = batch.column(0).to_numpy().view(np.uint64)
-            hashes, text, _ = _run_hashes(batch.column(1).to_pylist(), run, min_words, cuts)
+            hashes, text, _ = run_hashes(batch.column(1).to_pylist(), known, run, min_words)
             order = np.lexsort((keys[text], hashes))
             hashes, owners = hashes[order], keys[text][order]
             # Two documents of a batch are enough to show that a run is shared.
@@ -155,30 +177,30 @@ def remove_repeats(docs: DataFrame, removed: str | None = None, run: int = RUN,
     document.  A document that only repeats others ends up empty.
     """
     folder = new_work_dir(docs.sparkSession, "shared-runs")
-    known = shared_runs(docs, folder, run, min_words)
+    shared = shared_runs(docs, folder, run, min_words)
     place = docs.columns.index("text")
     schema = StructType([*docs.schema, *([StructField(removed, IntegerType())] if removed else [])])
     names = schema.names
 
     def clean(batches):
-        cuts, mapped = Cuts(), Mapped(folder)
+        known, mapped = Tokens(), Mapped(folder)
         for batch in small_batches(batches, BATCH):
             *columns, keys = batch.columns
             keys = keys.to_numpy().view(np.uint64)
             texts = columns[place].cast(pa.binary()).to_pylist()
-            hashes, text, span = _run_hashes(texts, run, min_words, cuts)
+            hashes, text, span = run_hashes(texts, known, run, min_words)
             each, back = np.unique(hashes, return_inverse=True)
-            at, (owner,) = known.find(mapped, each, {"owner": np.uint64})
+            at, (owner,) = shared.find(mapped, each, {"owner": np.uint64})
             # A repeat stands in a later document, or later in its own one.
             again = np.ones(len(hashes), bool)
-            again[np.unique(np.stack([text, back], 1), axis=0, return_index=True)[1]] = False
+            again[np.unique(text * len(each) + back, return_index=True)[1]] = False
             again |= (at[back] >= 0) & (owner[back] != keys[text])
             found: dict[int, set] = {}
             for i, (first, stop) in zip(text[again].tolist(), span[again].tolist()):
                 found.setdefault(i, set()).update(range(first, stop))
             gone = np.zeros(len(texts), np.int32)
             for i, repeated in found.items():
-                texts[i], gone[i] = without(pieces(texts[i], cuts), repeated, min_passage)
+                texts[i], gone[i] = without(pieces(texts[i], known), repeated, min_passage)
             columns[place] = pa.array(texts, pa.binary()).cast(batch.schema.field(place).type)
             if removed:
                 columns.append(pa.array(gone))
