@@ -81,8 +81,11 @@ def shards(half: np.ndarray, points: np.ndarray, radius: int) -> tuple[np.ndarra
 def link_within(prints: np.ndarray, max_bits: int = MAX_BITS) -> tuple[np.ndarray, np.ndarray]:
     """(fingerprint, representative) for the linked ones among distinct
     fingerprints.  Grows one component at a time; a fingerprint that has joined
-    one leaves the rest, so large groups get cheaper as they grow."""
-    rest, linked, heads = np.unique(prints), [], []
+    one leaves the rest, so large groups get cheaper as they grow.
+
+    Bits are counted on unsigned values: NumPy counts those of a negative
+    number's absolute value."""
+    rest, linked, heads = np.unique(prints).view(np.uint64), [], []
     while len(rest) > 1:
         head, rest = rest[0], rest[1:]
         edge = [head]
@@ -94,8 +97,8 @@ def link_within(prints: np.ndarray, max_bits: int = MAX_BITS) -> tuple[np.ndarra
                 edge.extend(found)
                 linked.append(found)
                 heads.append(np.full(len(found), head))
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *linked]), np.concatenate([none, *heads])
+    none = np.zeros(0, np.uint64)
+    return np.concatenate([none, *linked]).view(np.int64), np.concatenate([none, *heads]).view(np.int64)
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, shard: int = SHARD) -> DataFrame:

@@ -69,19 +69,32 @@ def test_license_labels(spark):
                      4: (4, 0, None, None, "", "mit"), 5: (5, 0, None, None, "", "gpl-3.0")}
 
 
+def bits_apart(a, b):
+    return bin((int(a) ^ int(b)) & (2**64 - 1)).count("1")
+
+
+def test_fingerprints_link_across_the_sign_bit():
+    for low in range(63):
+        for third in {low, (low + 20) % 63}:
+            other = (1 << 63 | 1 << low | 1 << third) - (1 << 64)
+            assert [v.tolist() for v in near_duplicates.link_within(np.array([0, other]))] == [[0], [other]]
+    assert not len(near_duplicates.link_within(np.array([5, ~5]))[0])
+
+
 def test_near_duplicates_link_through_others(spark):
     rng = np.random.default_rng(1)
     apart = rng.integers(-1 << 62, 1 << 62, 300)
-    chain = [apart[0], apart[0] ^ 7, apart[0] ^ 7 ^ (7 << 40), apart[1] ^ (1 << 63 - 1 - 62)]
+    chain = [apart[0], apart[0] ^ 7, apart[0] ^ 7 ^ (7 << 40), apart[1] ^ (1 << 63 - 1 - 62),
+             apart[2] ^ np.int64(5 - (1 << 63)), ~apart[3]]
     prints = np.unique(np.concatenate([apart, chain]))
     links = near_duplicates.link_fingerprints(
         spark.createDataFrame([(int(p),) for p in prints], "fingerprint bigint"), shard=10)
     from lakeaudit.llm.components import connected_components
     root = {r.node: r.component for r in connected_components(links).collect()}
     for a in prints:
-        for b in prints[np.bitwise_count(prints ^ a) <= 3]:
+        for b in (b for b in prints if bits_apart(a, b) <= 3):
             assert root.get(int(a), int(a)) == root.get(int(b), int(b))
-    assert len({root.get(int(p), int(p)) for p in prints}) == len(prints) - 3
+    assert len({root.get(int(p), int(p)) for p in prints}) == len(prints) - 4
 
 
 def test_one_of_each_group_stays(spark):
