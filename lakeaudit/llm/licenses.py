@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,25 +24,57 @@ PHRASES = {
     "mit license": "mit",
 }
 
+# A version after a name or joined to it: "version 3", "v3", "3"; gplv3, gpl3.
+_V = "(?: ?version| ?v)? ?"
+# What can stand between the full name of a GNU licence and its version.
+_BY_FSF = "(?: [al]?gpl)?(?: as published by the free software foundation(?: either)?)?"
+
 # Names of licences: label, a keyword that every spelling holds, word pattern.
+# Where a name has a version, the longer match with it wins over the bare name.
 NAMES = [
-    ("apache-2.0", "apache", "apache(?: software)? license(?: version)? 2(?: 0)?"),
-    ("apache-1.1", "apache", "apache(?: software)? license(?: version)? 1 1"),
-    ("gpl-1.0", "gnu", "gnu (?:general public license|gpl)(?: version| v)? ?1(?: 0)?"),
-    ("gpl-2.0", "gnu", "gnu (?:general public license|gpl)(?: version| v)? ?2(?: 0)?"),
-    ("gpl-3.0", "gnu", "gnu (?:general public license|gpl)(?: version| v)? ?3(?: 0)?"),
-    ("lgpl-2.1", "gnu", "gnu (?:lesser|library) general public license(?: version| v)? ?2(?: 1| 0)?"),
-    ("lgpl-3.0", "gnu", "gnu lesser general public license(?: version| v)? ?3(?: 0)?"),
-    ("agpl-3.0", "gnu", "gnu affero general public license(?: version| v)? ?3(?: 0)?"),
-    ("gfdl", "gnu", "gnu free documentation license"),
-    ("mit", "license", "(?:mit|expat|x11) license"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd) license"),
-    ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd) license"),
-    ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd) license"),
-    ("isc", "isc", "isc license"),
-    ("zlib", "zlib", "zlib(?: libpng)? license"),
+    ("apache-2.0", "apache", f"apache(?: software)? licen[cs]e{_V}2(?: 0)?"),
+    ("apache-1.1", "apache", f"apache(?: software)? licen[cs]e{_V}1 1"),
+    ("apache", "apache", "apache(?: software)? licen[cs]ed?"),
+    ("gpl-1.0", "gpl", f"(?:gnu )?gpl{_V}1(?: 0)?"),
+    ("gpl-2.0", "gpl", f"(?:gnu )?gpl{_V}2(?: 0)?"),
+    ("gpl-3.0", "gpl", f"(?:gnu )?gpl{_V}3(?: 0)?"),
+    ("gpl", "gpl", "(?:gnu )?gpl(?: licen[cs]ed?)?"),
+    ("gpl-1.0", "general public", f"(?:gnu )?general public licen[cs]e{_BY_FSF}{_V}1(?: 0)?"),
+    ("gpl-2.0", "general public", f"(?:gnu )?general public licen[cs]e{_BY_FSF}{_V}2(?: 0)?"),
+    ("gpl-3.0", "general public", f"(?:gnu )?general public licen[cs]e{_BY_FSF}{_V}3(?: 0)?"),
+    ("gpl-2.0", "of the gnu", "version 2(?: 0)? of the gnu (?:general public licen[cs]e|gpl)"),
+    ("gpl-3.0", "of the gnu", "version 3(?: 0)? of the gnu (?:general public licen[cs]e|gpl)"),
+    ("gpl", "general public", "(?:gnu )?general public licen[cs]e"),
+    ("lgpl-2.0", "lgpl", f"(?:gnu )?lgpl{_V}2(?: 0)?"),
+    ("lgpl-2.1", "lgpl", f"(?:gnu )?lgpl{_V}2 1"),
+    ("lgpl-3.0", "lgpl", f"(?:gnu )?lgpl{_V}3(?: 0)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl(?: licen[cs]ed?)?"),
+    ("lgpl-2.1", "general public",
+     f"(?:gnu )?(?:lesser|library) general public licen[cs]e{_BY_FSF}{_V}2(?: 1| 0)?"),
+    ("lgpl-3.0", "general public", f"(?:gnu )?lesser general public licen[cs]e{_BY_FSF}{_V}3(?: 0)?"),
+    ("lgpl", "general public", "(?:gnu )?(?:lesser|library) general public licen[cs]e"),
+    ("agpl-3.0", "agpl", f"(?:gnu )?agpl{_V}3(?: 0)?"),
+    ("agpl", "agpl", "(?:gnu )?agpl(?: licen[cs]ed?)?"),
+    ("agpl-3.0", "affero", f"(?:gnu )?affero general public licen[cs]e{_BY_FSF}{_V}3(?: 0)?"),
+    ("agpl", "affero", "(?:gnu )?affero (?:general public licen[cs]e|gpl)"),
+    ("gfdl", "gfdl", "(?:gnu )?gfdl"),
+    ("gfdl", "gnu", "gnu free documentation licen[cs]e"),
+    ("mit", "mit licen", "mit licen[cs]ed?"),
+    ("mit", "licen", "(?:expat|x11) licen[cs]ed?"),
+    ("bsd-2-clause", "bsd", "(?:simplified bsd licen[cs]ed?|(?:bsd 2 clause|2 clause bsd)(?: licen[cs]ed?)?)"),
+    ("bsd-3-clause", "bsd", "(?:(?:new|modified|revised) bsd licen[cs]ed?|(?:bsd 3 clause|3 clause bsd)(?: licen[cs]ed?)?)"),
+    ("bsd-4-clause", "bsd", "(?:original bsd licen[cs]ed?|(?:bsd 4 clause|4 clause bsd)(?: licen[cs]ed?)?)"),
+    ("bsd", "bsd", "bsd(?: style)? licen[cs]ed?"),
+    ("isc", "isc", "isc licen[cs]ed?"),
+    ("zlib", "zlib", "zlib(?: libpng)? licen[cs]ed?"),
     ("mpl-1.1", "mozilla", "mozilla public license(?: version| v)? ?1 1"),
     ("mpl-2.0", "mozilla", "mozilla public license(?: version| v)? ?2(?: 0)?"),
+    ("mpl-1.1", "mpl", f"mpl{_V}1 1"),
+    ("mpl-2.0", "mpl", f"mpl{_V}2(?: 0)?"),
+    ("mpl", "mozilla", "mozilla public licen[cs]e"),
+    ("epl-1.0", "epl", f"epl{_V}1(?: 0)?"),
+    ("epl-2.0", "epl", f"epl{_V}2(?: 0)?"),
+    ("epl", "eclipse", "eclipse public licen[cs]e"),
     ("epl-1.0", "eclipse", "eclipse public license(?: version| v)? ?1(?: 0)?"),
     ("epl-2.0", "eclipse", "eclipse public license(?: version| v)? ?2(?: 0)?"),
     ("cddl-1.0", "distribution", "common development and distribution license"),
@@ -62,6 +95,10 @@ NAMES = [
     ("cc-by-nd", "cc by", "cc by nd(?: license)?(?: [1-4] [05])?"),
     ("cc-by-nc", "cc by", "cc by nc(?: license)?(?: [1-4] [05])?"),
     ("cc-by-nc", "creative", "creative commons attribution non ?commercial(?: license)?(?: [1-4] [05])?"),
+    ("cc-by-nd", "creative", "creative commons attribution no ?deriv(?:ative)?s?(?: works)?"),
+    ("cc-by-nc-sa", "creative", "creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc-nd", "creative", "creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?"),
+    ("cc", "creative", "creative commons licen[cs]ed?"),
     ("cc-by-nc-sa", "cc by", "cc by nc sa(?: license)?(?: [1-4] [05])?"),
     ("cc-by-nc-nd", "cc by", "cc by nc nd(?: license)?(?: [1-4] [05])?"),
     ("cc0", "cc0", "cc0(?: license)?(?: 1 0)?"),
@@ -71,6 +108,56 @@ NAMES = [
     ("proprietary", "rights", "all rights reserved"),
 ]
 
+_GRANT = "permission to use copy modify and(?: or)? distribute this software"
+_MIT_GRANT = ("permission is hereby granted free of charge to any person obtaining a copy of this software and "
+              "associated documentation files the software to deal")
+
+# Characteristic sentences and addresses, by which a licence text or notice is
+# known without its name: label, keyword, word pattern.
+SENTENCES = [
+    ("mit", "to deal in the software", f"{_MIT_GRANT} in the software without restriction"),
+    ("mit", "this permission notice shall be", "the above copyright notice and this permission notice shall be "
+     "included in all copies or substantial portions of the software"),
+    ("ncsa", "to deal with the software", f"{_MIT_GRANT} with the software without restriction"),
+    ("boost-1.0", "person or organization", "permission is hereby granted free of charge to any person or "
+     "organization obtaining a copy of the software"),
+    ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without "
+     "modification are permitted provided that the following conditions are met"),
+    ("bsd-3-clause", "endorse or promote", "nor the names of (?:its|their|the) contributors may be used to endorse "
+     "or promote products derived from this software"),
+    ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this "
+     "software must display the following acknowledge?ment"),
+    ("isc", "with or without fee", f"{_GRANT} for any purpose with or without fee is hereby granted provided that "
+     "the above copyright notice and this permission notice appear in all copies"),
+    ("0bsd", "with or without fee", f"{_GRANT} for any purpose with or without fee is hereby granted the software "
+     "is provided as is"),
+    ("hpnd", "and without fee", f"{_GRANT} and its documentation for any purpose and without fee is hereby granted"),
+    ("postgresql", "written agreement", f"{_GRANT} and its documentation for any purpose without fee and without a "
+     "written agreement is hereby granted"),
+    ("zlib", "held liable", "without any express or implied warranty in no event will the authors be held liable "
+     "for any damages arising from the use of this software"),
+    ("zlib", "plainly marked", "altered source versions must be plainly marked as such"),
+    ("gpl", "verbatim copies of the program", "you may copy and distribute verbatim copies of the program s source "
+     "code as you receive it"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "this deed", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("beerware", "a beer in return", "you can buy me a beer in return"),
+    ("proprietary", "may be reproduced", "no part of this (?:publication|book|work|document) may be reproduced"),
+    ("mit", "under", "(?:licensed|released|distributed|published|available) under (?:the )?mit"),
+    ("bsd", "under", "(?:licensed|released|distributed|published|available) under (?:the |a )?bsd"),
+    ("apache-2.0", "apache", f"(?:licen[cs]e|under)(?: the)? apache{_V}2(?: 0)?"),
+    ("apache-2.0", "apache org", "apache org licenses license 2 0"),
+    ("mit", "opensource org", "opensource org licenses? mit"),
+    ("gpl-2.0", "gnu org", "gnu org licenses(?: old licenses)? gpl 2 0"),
+    ("gpl-3.0", "gnu org", "gnu org licenses gpl 3 0"),
+    ("lgpl-2.1", "gnu org", "gnu org licenses(?: old licenses)? lgpl 2 1"),
+    ("lgpl-3.0", "gnu org", "gnu org licenses lgpl 3 0"),
+    ("agpl-3.0", "gnu org", "gnu org licenses agpl 3 0"),
+    *((f"cc-{kind}", "creativecommons org", f"creativecommons org licenses {kind.replace('-', ' ')} [1-4] [05]")
+      for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
+    ("cc0", "creativecommons org", "creativecommons org publicdomain zero 1 0"),
+]
+
 # Ways in which a text states its licence, the most telling first.
 STATEMENTS = {
     100: "spdx license identifier {}",
@@ -83,19 +170,23 @@ STATEMENTS = {
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_GATE = "(?i)licen[cs]e|gpl|cc[^a-z0-9]+by|cc0|creative|commons|domain|rights"
+_GATE = ("(?i)licen[cs]e|gpl|cc[^a-z0-9]+by|cc0|creative|commons|domain|rights|gfdl|bsd|apache|"
+         "[me]pl[^a-z0-9]{0,3}(?:v|version)?[^a-z0-9]{0,3}[12]|under[^a-z0-9]+(?:the[^a-z0-9]+)?mit|"
+         "permission|redistribution|warranty|advertising|endorse|altered|verbatim|this[^a-z0-9]+deed|beer[^a-z0-9]+in|reproduced")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def signature_rules() -> list[dict]:
-    """Every way of stating every name, licence identifiers as source files carry
-    them, and the phrases that always count."""
+    """Every way of stating every name, the sentences of licence texts, licence
+    identifiers as source files carry them, and the phrases that always count."""
     rules = [{"label": label, "priority": priority, "base": False, "keyword": keyword,
               "pattern": f" {form.format(f'(?:{name})')}(?= )"}
              for label, keyword, name in NAMES for priority, form in STATEMENTS.items()]
+    rules += [{"label": label, "priority": 90, "base": False, "keyword": keyword, "pattern": f" {sentence}(?= )"}
+              for label, keyword, sentence in SENTENCES]
     rules += [{"label": label, "priority": 100, "base": False, "keyword": "spdx license identifier",
                "pattern": f" spdx license identifier {re.sub('[-.]', ' ', label)}(?= )"}
-              for label in sorted({label for label, *_ in NAMES})]
+              for label in sorted({label for label, *_ in NAMES + SENTENCES})]
     return rules + [{"label": label, "priority": 50, "base": True, "keyword": phrase,
                      "pattern": f" {phrase}(?= )"} for phrase, label in PHRASES.items()]
 
@@ -149,17 +240,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     the most telling statement kept, from 0 (none) to 1.  Null and empty texts
     have no words and no labels.  Repeated documents each get their row.
     """
-    schema = "array<struct<label:string,priority:int,base:boolean,keyword:string,pattern:string>>"
-    rules = F.from_json(F.lit(json.dumps(signature_rules())), schema)
+    by_keyword = defaultdict(list)
+    for rule in signature_rules():
+        by_keyword[rule["keyword"]].append(rule)
+    groups = F.from_json(
+        F.lit(json.dumps([{"keyword": k, "rules": rules} for k, rules in by_keyword.items()])),
+        "array<struct<keyword:string,rules:array<struct<label:string,priority:int,base:boolean,pattern:string>>>>")
     text = F.coalesce("text", F.lit(""))
     words = F.regexp_replace(F.translate(F.concat(F.lit(" "), text, F.lit(" ")), _UPPER, _LOWER),
                              _SEPARATORS, " ")
     seen = (docs.select("doc_id", text.alias("text"))
             .select("doc_id", F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words"),
                     F.when(F.col("text").rlike(_GATE), words).alias("words")))
-    found = F.flatten(F.transform(
-        F.filter(rules, lambda r: F.contains(F.col("words"), r["keyword"])),
-        lambda r: _places(F.col("words"), r)))
+    held = F.filter(groups, lambda g: F.contains(F.col("words"), g["keyword"]))
+    found = F.flatten(F.transform(F.flatten(F.transform(held, lambda g: g["rules"])),
+                                  lambda r: _places(F.col("words"), r)))
     seen = seen.select("doc_id", "n_words", F.when(F.col("words").isNotNull(), found).alias("found"))
     base = F.filter("found", lambda d: d["base"])
     seen = seen.select("doc_id", "n_words", base.alias("base"),

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import numpy as np
 import pytest
@@ -69,6 +70,38 @@ def test_license_labels(spark):
                      4: (4, 0, None, None, "", "mit"), 5: (5, 0, None, None, "", "gpl-3.0")}
 
 
+# Made-up statements and quoted sentences of licence texts: the labels of each.
+LICENCES = {
+    "GPLv3": "gpl-3.0", "code under GNU GPLv3+": "gpl-3.0", "GPL v2 only": "gpl-2.0", "the GNU GPL": "gpl",
+    "GNU General Public License as published by the Free Software Foundation, either version 3 of": "gpl,gpl-3.0",
+    "gplus 3": "", "LGPL": "lgpl", "LGPLv2.1": "lgpl-2.1", "Lesser General Public License": "lgpl", "the lesser 3": "",
+    "AGPL": "agpl", "AGPL-3.0": "agpl-3.0", "Affero, Italy": "", "a BSD license": "bsd", "3-clause BSD": "bsd-3-clause",
+    "runs on BSD 3": "", "MIT licensed": "mit", "released under MIT": "mit", "Lizenz mit Text": "",
+    "MPL 2.0": "mpl-2.0", "Mozilla Public License": "mpl", "a simple 2": "", "EPLv1": "epl-1.0", "people 2": "",
+    "under Apache 2.0": "apache-2.0", "Apache 2.0 web server": "",
+    "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa", "https://creativecommons.org/about": "",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\n// of this software and associated "
+    "documentation files (the \"Software\"), to deal\n// in the Software without restriction": "mit",
+    "Permission is hereby granted to park here.": "",
+    "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided "
+    "that the following conditions are met:": "bsd", "Redistribution of income in source and binary forms": "",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+    "Permission to use the pool with or without fee": "",
+    "Altered source versions must be plainly marked as such": "zlib", "altered doors must be plainly marked": "",
+}
+
+
+def test_license_families(spark):
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs(spark, *LICENCES)).collect()}
+    assert {t: found[i] for i, t in enumerate(LICENCES)} == LICENCES
+
+
+def test_every_sentence_passes_the_gate_and_holds_its_keyword():
+    for _, keyword, pattern in licenses.SENTENCES:
+        assert keyword in pattern and re.search(licenses._GATE, pattern)
+
+
 def bits_apart(a, b):
     return bin((int(a) ^ int(b)) & (2**64 - 1)).count("1")
 
