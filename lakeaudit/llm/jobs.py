@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeaudit.llm import (chat, decontaminate, language_model, licenses, mixture, near_duplicates,
-                           neighbours, passages, toxicity, urls)
+                           neighbours, passages, repair, runs, toxicity, urls)
 from lakeaudit.llm.batches import held_out
+from lakeaudit.session import cut_lineage
 from lakeaudit.sources.tables import read_table
 
 # Verdict, host and path of the URL rules applied to crawled pages.
@@ -83,3 +84,23 @@ def packed_conversations(conversations: DataFrame, tokenizer: str | None = None)
     ``tokenizer`` is the path of a byte-level tokenizer definition."""
     definition = chat.tokenizer_file(tokenizer)
     return chat.conversation_digests(chat.pack_conversations(conversations, definition), definition)
+
+
+def conversation_repairs(conversations: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """How every conversation is repaired, with a digest of what it says then.
+    ``ids`` may name further conversations, which have no turns."""
+    plans = cut_lineage(repair.plan_repairs(conversations))
+    repaired = repair.repaired_turns(conversations, plans)
+    lines = repaired.select("conv_id", F.concat_ws(":", "role", "text").alias("line"))
+    found = _with_ids(plans, runs.joined_sha256(lines, ["conv_id"], "line", "\n"))
+    if ids is not None:
+        found = _with_ids(ids.select("conv_id").distinct(), found)
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return (found.fillna(0, counts).fillna({"audit": "", "sha256": runs.NOTHING_SHA256})
+            .withColumnRenamed("sha256", "repaired_sha256"))
+
+
+def _with_ids(left: DataFrame, right: DataFrame) -> DataFrame:
+    """All rows of ``left`` with what ``right`` knows about their conversation."""
+    other = right.withColumnRenamed("conv_id", "_id")
+    return left.join(other, F.col("conv_id").eqNullSafe(F.col("_id")), "left").drop("_id")
