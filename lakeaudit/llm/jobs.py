@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeaudit.llm import (chat, decontaminate, language_model, licenses, mixture, near_duplicates,
-                           neighbours, passages, repair, runs, toxicity, urls)
+                           neighbours, passages, personal, repair, runs, toxicity, urls)
 from lakeaudit.llm.batches import held_out
 from lakeaudit.session import cut_lineage
 from lakeaudit.sources.tables import read_table
@@ -79,6 +79,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.expr("vec_id % 100 = 0"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data."""
+    docs = read_table(spark, folder, "documents")
+    found = personal.find_personal_data(docs, personal.learn(docs))
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("rules", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal.RULE_KINDS), F.sha2(listed("rules"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def packed_conversations(conversations: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Every conversation as it reads after packing into training sequences.
     ``tokenizer`` is the path of a byte-level tokenizer definition."""

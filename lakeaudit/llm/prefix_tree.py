@@ -124,12 +124,13 @@ def shared_beginnings(conversations: DataFrame, ids: DataFrame | None = None) ->
         totals = cut_lineage(_graft(totals, joints[half]))
 
     # The root is no turn's node; its totals are those of the trees below it.
-    below = totals.where(F.col("top") == _root()).agg(
-        F.count("*").alias("n_children"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in TOTALS])
-    root = (sequences.agg(F.count("*").alias("n_convs"), F.min("conv_id").alias("conv_id")).where("n_convs > 0")
-            .join(below, F.lit(True))
-            .select(_root().alias("name"), F.lit(None).cast(NAME).alias("top"), F.lit(0).alias("depth"), "n_convs",
-                    "conv_id", "n_children", F.greatest("n_leaves", F.lit(1)).alias("n_leaves"), "saved_tokens"))
+    members = sequences.select(F.lit(1).alias("n_convs"), "conv_id")
+    top = totals.where(F.col("top") == _root()).select(F.lit(1).alias("n_children"), *TOTALS)
+    root = (members.unionByName(top, allowMissingColumns=True)
+            .agg(F.min("conv_id").alias("conv_id"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c)
+                                                      for c in ("n_convs", "n_children", *TOTALS)]).where("n_convs > 0")
+            .withColumns({"name": _root(), "top": F.lit(None).cast(NAME), "depth": F.lit(0),
+                          "n_leaves": F.greatest("n_leaves", F.lit(1))}))
     tree = nodes.drop("saved_tokens").join(totals.drop("top"), "name").unionByName(root)
     parents = tree.select(F.col("name").alias("top"), F.col("conv_id").alias("parent_conv_id"))
     ends = sequences.select(_end(_root(), F.col("turns")).alias("name"), "conv_id",
