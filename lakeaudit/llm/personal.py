@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from lakeaudit.llm.batches import map_batches, small_batches
 from lakeaudit.llm.boosting import Trees, boost
 
-# The trees are fitted on Spark's driver, with texts of at most this many documents
-# of at most this many characters each.
-MAX_TRAINING_DOCS = 4_000
-MAX_TRAINING_CHARS = 10_000
+# The trees are fitted on Spark's driver, on as many made-up examples, each put into a
+# stretch of another text.
+EXAMPLES = 4_000
+STRETCH = 400
 PRECISION = 0.995
 
 # In the order in which spans are listed; the rules know the first four.
@@ -199,7 +199,7 @@ def fit(texts: list[str], seed: int = 7, precision: float = PRECISION) -> Model:
     lowest threshold above which at least ``precision`` of its spans are personal."""
     rng = random.Random(seed)
     rows, answers, fold = [], [], []
-    for i in range(MAX_TRAINING_DOCS):
+    for i in range(EXAMPLES):
         text = texts[i % len(texts)] if texts else ""
         gap = text.find(" ", rng.randint(0, len(text))) + 1
         kind, words, value, personal = _examples(rng)
@@ -223,11 +223,14 @@ def fit(texts: list[str], seed: int = 7, precision: float = PRECISION) -> Model:
     return Model(trees, thresholds)
 
 
-def learn(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_chars: int = MAX_TRAINING_CHARS) -> Model:
-    """A model for texts like those of ``docs``, of which it takes ``max_docs`` by the
-    hash of their text.  Without texts, the made-up values stand alone."""
-    short = docs.select("text").where(F.length("text").between(1, max_chars))
-    return fit([r.text for r in short.orderBy(F.xxhash64("text"), "text").limit(max_docs).collect()])
+def learn(docs: DataFrame, examples: int = EXAMPLES, stretch: int = STRETCH) -> Model:
+    """A model for texts like those of ``docs``, of which some ``examples``, chosen by
+    hash, give a stretch each.  Without texts, the made-up values stand alone."""
+    chance = F.xxhash64("doc_id", "text")
+    some = docs.where(F.length("text") > 0).where(F.pmod(chance, F.lit(max(1, docs.count()))) < 2 * examples)
+    start = F.pmod(chance, F.length("text")).cast("int") + 1
+    pieces = some.select(F.substr("text", start, F.lit(stretch)).alias("piece")).distinct()
+    return fit([r.piece for r in pieces.orderBy(F.xxhash64("piece"), "piece").limit(examples).collect()])
 
 
 def find_spans(text: str | None, model: Model) -> tuple[list, list]:
