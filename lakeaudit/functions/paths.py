@@ -52,6 +52,19 @@ def path_tag(path: Column) -> Column:
                                           F.regexp_extract(p, m, 2)))
 
 
+def top_of(path: Column) -> Column:
+    """A path up to the first directory or file below its zone; the directory of a
+    file that lies outside of projects."""
+    return F.coalesce(_nonempty(F.regexp_extract(path, r"^.*?/projects/[^/]+/data/[^/]+/[^/]+", 0)),
+                      directory_of(path))
+
+
+def below_directory(path: Column, directory: str) -> Column:
+    """The part of a path below ``directory``; either may have a scheme and authority."""
+    start = F.concat(F.rtrim(F.lit(directory), F.lit("/")), F.lit("/"))
+    return F.substr(strip_authority(path), F.length(strip_authority(start)) + 1)
+
+
 def below_zone(path: Column, zone: str | None = "clean") -> Column:
     """The part of a path below ``/projects/<p>/data/<zone>/``; null outside it."""
     z = "[^/]+" if zone is None else rf"\Q{zone}\E"

@@ -63,7 +63,7 @@ def without_expired_people(events: DataFrame, as_of: str, years: int = 3) -> Dat
 
 
 def lake_deletion_list(lake_files: DataFrame, file_columns: DataFrame, as_of: str, years: int = 3,
-                       keywords: Sequence[str] = PERSONAL_DATA_KEYWORDS) -> DataFrame:
+                       keywords: Sequence[str] = PERSONAL_DATA_KEYWORDS, zone: str | None = "clean") -> DataFrame:
     """Every file of datasets with personal data that was loaded more than
     ``years`` before ``as_of``: ``file_path, project, dataset_path, load_date,
     size_bytes``.
@@ -72,7 +72,7 @@ def lake_deletion_list(lake_files: DataFrame, file_columns: DataFrame, as_of: st
     Leftovers of tasks, side files and unreadable files go with the deepest
     dataset above them.
     """
-    files = listing_entries(lake_files)
+    files = listing_entries(lake_files, zone)
     named = (file_columns.where(equals_keyword(F.col("column_name"), keywords))
              .select("file_path", F.lit(True).alias("named")).distinct())
     datasets = (files.where("is_data and dataset_path is not null").join(named, "file_path", "left")
