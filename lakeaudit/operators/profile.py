@@ -302,3 +302,44 @@ def approx_distinct_profile(df: DataFrame) -> DataFrame:
              float(found[i]["distinct"] if i in found else 0)) for i, f in enumerate(fields)]
     return df.sparkSession.createDataFrame(
         data, "ordinal int, column_name string, row_count bigint, approx_distinct double")
+
+
+def mergeable_profile(df: DataFrame) -> DataFrame:
+    """One row for each column, from which ``merge_profiles`` makes the profile of
+    several row sets together: counts, lengths and a sketch of the distinct values."""
+    plan = _Plan(df, (), None)
+    rows = plan.long_values()
+    key, ordinal = F.col("_key"), F.col("_ord")
+    text = _text_of(plan, key, ordinal)
+    floats = [i for i in plan.measured if is_float_type(plan.types[i])]
+    native = F.when(ordinal.isin(floats) & (key == "-0.0"), "0.0").otherwise(key)
+    length = text_length(text)
+    return rows.groupBy("_ord").agg(
+        F.count("*").alias("row_count"),
+        F.count(F.when(is_blank(text), 1)).alias("blank_count"),
+        F.count(F.when(key.isNull(), 1)).alias("null_count"),
+        F.count(F.when(is_numeric(text), 1)).alias("numeric_count"),
+        F.max(length).alias("max_length"), F.min(length).alias("min_length"),
+        # The sketch skips empty strings, so every value gets a first character.
+        F.hll_sketch_agg(F.concat(F.lit("="), native), F.lit(14)).alias("values")
+    ).select(ordinal.alias("ordinal"), plan.name_of(ordinal).alias("column_name"), "row_count", "blank_count",
+             "null_count", "numeric_count", "max_length", "min_length", "values")
+
+
+def merge_profiles(parts: DataFrame) -> DataFrame:
+    """The profile over all row sets of ``parts``, which are mergeable profiles.
+
+    ``distinct_count`` is estimated, within 3% nearly always and exactly below 100; all
+    other measures are exact.  A column that moved has its last position."""
+    merged = parts.groupBy("column_name").agg(
+        F.max("ordinal").alias("ordinal"),
+        *[F.sum(c).alias(c) for c in ("row_count", "blank_count", "null_count", "numeric_count")],
+        F.max("max_length").alias("max_length"), F.min("min_length").alias("min_length"),
+        F.hll_sketch_estimate(F.hll_union_agg("values")).alias("distinct"))
+    rows, nulls = F.col("row_count"), F.col("null_count")
+    return merged.select(
+        "ordinal", "column_name", "row_count",
+        (F.col("distinct") + (nulls > 0).cast("int")).cast("double").alias("distinct_count"),
+        "blank_count", "null_count", "numeric_count",
+        percent(rows - nulls - F.col("blank_count"), rows).alias("pct_filled"),
+        percent(F.col("numeric_count"), rows).alias("pct_numeric"), "max_length", "min_length")

@@ -25,17 +25,16 @@ ROWS_PER_BATCH = 10_000
 
 
 @dataclass
-class Directory(InputPartition):
-    """A directory whose files are to be listed, with or without what lies deeper."""
-    path: str
-    deep: bool
+class Directories(InputPartition):
+    """Directories of which one task lists the files, with or without what lies deeper."""
+    paths: list[tuple[str, bool]]
 
 
 class LakeFiles(DataSource):
     """``file_path, size_bytes, modified_at`` of every file below the given paths.
 
-    Option ``directories``: how many directories to share out at least, if there are
-    as many."""
+    Option ``tasks``: among how many tasks to share out the directories, if there are as
+    many."""
 
     @classmethod
     def name(cls) -> str:
@@ -46,35 +45,37 @@ class LakeFiles(DataSource):
 
     def reader(self, schema) -> DataSourceReader:
         roots = self.options["roots"].split("\n") if "roots" in self.options else [self.options["path"]]
-        return LakeFilesReader(roots, int(self.options.get("directories", 200)))
+        return LakeFilesReader(roots, int(self.options.get("tasks", 200)))
 
 
 class LakeFilesReader(DataSourceReader):
-    def __init__(self, roots: list[str], directories: int):
-        self.roots, self.directories = roots, directories
+    def __init__(self, roots: list[str], tasks: int):
+        self.roots, self.tasks = roots, tasks
 
-    def partitions(self) -> list[Directory]:
+    def partitions(self) -> list[Directories]:
         from pyarrow import fs
         opened, waiting = [], list(dict.fromkeys(self.roots))
-        while waiting and len(waiting) < self.directories:
+        while waiting and len(waiting) < self.tasks:
             below = []
             for path in waiting:
                 store, inner, prefix = file_system(path)
-                opened.append(Directory(path, False))
+                opened.append((path, False))
                 below += [prefix + f.path for f in store.get_file_info(fs.FileSelector(inner))
                           if f.type == fs.FileType.Directory]
             waiting = below
-        return opened + [Directory(path, True) for path in waiting]
+        every = opened + [(path, True) for path in waiting]
+        return [Directories(every[i::self.tasks]) for i in range(min(self.tasks, len(every)))]
 
-    def read(self, partition: Directory) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: Directories) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
-        store, inner, prefix = file_system(partition.path)
-        todo = [inner]
+        todo = list(partition.paths)
         while todo:
+            path, deep = todo.pop()
+            store, inner, prefix = file_system(path)
             # A directory may go while the lake is being listed.
-            found = store.get_file_info(fs.FileSelector(todo.pop(), allow_not_found=True))
-            if partition.deep:
-                todo += [f.path for f in found if f.type == fs.FileType.Directory]
+            found = store.get_file_info(fs.FileSelector(inner, allow_not_found=True))
+            if deep:
+                todo += [(prefix + f.path, True) for f in found if f.type == fs.FileType.Directory]
             files = [f for f in found if f.type == fs.FileType.File]
             for at in range(0, len(files), ROWS_PER_BATCH):
                 some = files[at:at + ROWS_PER_BATCH]

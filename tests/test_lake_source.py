@@ -17,13 +17,13 @@ def put(path, text="x"):
     path.write_text(text)
 
 
-@pytest.mark.parametrize("directories", [1, 3, 200])
-def test_lists_what_lies_on_disk(tmp_path, directories):
+@pytest.mark.parametrize("tasks", [1, 3, 200])
+def test_lists_what_lies_on_disk(tmp_path, tasks):
     names = {"a.txt", "_SUCCESS", "d é/.hidden/_x/1+1.parquet", "d é/2.parquet", "e/f/g/h/3", "e/f/.3.crc"}
     for name in names:
         put(tmp_path / name, name)
     (tmp_path / "empty").mkdir()
-    reader = LakeFilesReader([str(tmp_path), str(tmp_path)], directories)
+    reader = LakeFilesReader([str(tmp_path), str(tmp_path)], tasks)
     rows = [r for part in reader.partitions() for batch in reader.read(part) for r in batch.to_pylist()]
     assert sorted(r["file_path"] for r in rows) == sorted(f"file:{tmp_path}/{n}" for n in names)
     assert all(r["size_bytes"] == len(r["file_path"].split(f"{tmp_path}/")[1].encode()) for r in rows)
