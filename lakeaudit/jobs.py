@@ -10,6 +10,8 @@ of timestamps are rendered in UTC.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from lakeaudit.functions.keywords import PERSONAL_DATA_KEYWORDS
 from lakeaudit.operators import audit, catalog, inventory, privacy, profile as prof, sensitivity
 from lakeaudit.plans import catalogs as plans
 from lakeaudit.plans import profiles as profile_plans
-from lakeaudit.session import new_work_dir, use_utc
+from lakeaudit.session import cut_lineage, new_work_dir, use_utc
 from lakeaudit.sources.manifest import manifest_roots
 from lakeaudit.sources.manifest import project_from_path as _project_from_path
 from lakeaudit.sources.tables import BUSINESS_TABLES, read_table, read_tables
@@ -378,6 +380,14 @@ def profile_history_upsert(spark: SparkSession, d: str) -> DataFrame:
     return out.select("ldm_process_date", *PROFILE_COLUMNS)
 
 
+def value_patterns(spark: SparkSession, d: str) -> DataFrame:
+    """Readable patterns of every text column of three business tables."""
+    from lakeaudit.operators.patterns import value_patterns as patterns
+    return reduce(DataFrame.unionByName, [
+        patterns(_table(spark, d, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in ("contact_events", "postal_returns", "gift_receipts")])
+
+
 # ---- audits ----------------------------------------------------------------
 
 def anonymisation_audit(spark: SparkSession, d: str) -> DataFrame:
@@ -419,6 +429,22 @@ def singling_out_risk(spark: SparkSession, d: str) -> DataFrame:
                                      ["civilite", "code_magasin", "date_ticket", "montant_ticket"])
 
 
+def generalise_receipts(spark: SparkSession, d: str) -> DataFrame:
+    """gift_receipts stored with ranges in place of dates, stores, titles and amounts, each
+    of which fits at least five clients; returns the ranges."""
+    from lakeaudit.operators import generalise
+    digits = F.replace(F.replace("montant_ticket", F.lit(" ")), F.lit(","), F.lit("."))
+    receipts = _table(spark, d, "gift_receipts").select(
+        "code_client", F.col("date_ticket").alias("date"), F.col("code_magasin").alias("store"),
+        F.col("civilite").alias("title"),
+        F.when(digits.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), digits).cast("double").alias("amount"))
+    columns = ["date", "store", "title", "amount"]
+    groups = generalise.group_people(receipts, "code_client", columns)
+    found = cut_lineage(generalise.ranges(groups, columns))
+    generalise.generalised_rows(groups, found).write.parquet(new_work_dir(spark, "generalised_receipts"))
+    return found.drop("group").withColumnRenamed("person_count", "client_count")
+
+
 # ---- report jobs -----------------------------------------------------------
 
 def project_catalog(spark: SparkSession, d: str, project: str = "alpha") -> DataFrame:

@@ -89,4 +89,5 @@ def list_every_file(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """Every file below ``roots``, hidden ones and side files included."""
     ship_by_value(__name__)
     spark.dataSource.register(LakeFiles)
-    return spark.read.format("lake_files").option("roots", "\n".join(roots)).load()
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return spark.read.format("lake_files").option("roots", "\n".join(roots)).option("tasks", tasks).load()
