@@ -16,6 +16,15 @@ def _kind(token):
             .when(token.rlike(r"\A[\p{L}0-9]"), "X").otherwise(token))
 
 
+def _tokens(value):
+    return F.regexp_extract_all(value, F.lit(_TOKEN), F.lit(1))
+
+
+def shape_of(value):
+    """A value's tokens without their lengths, such as ``A.X@A.A``."""
+    return F.array_join(F.transform(_tokens(value), _kind), "")
+
+
 def value_patterns(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The patterns of every text column: ``column_name, pattern, n, share``.
 
@@ -32,7 +41,7 @@ def value_patterns(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     # Each distinct value is taken apart once.
     values = (plain.select(F.stack(F.lit(len(names)), *pairs).alias("column_name", "value")).where("value is not null")
               .groupBy("column_name", "value").agg(F.count("*").alias("n")))
-    tokens = values.select("column_name", "n", F.regexp_extract_all("value", F.lit(_TOKEN), F.lit(1)).alias("tokens"))
+    tokens = values.select("column_name", "n", _tokens(F.col("value")).alias("tokens"))
     shapes = (tokens.select("column_name", "n", F.transform("tokens", _kind).alias("kinds"),
                             F.transform("tokens", F.length).alias("lengths"))
               .groupBy("column_name", "kinds", "lengths").agg(F.sum("n").alias("n")))
