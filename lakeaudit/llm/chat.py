@@ -24,8 +24,6 @@ from lakeaudit.llm.batches import map_batches
 MAX_TOKENS = 16_384
 # Equal conversations add no tokens, so their number is limited as well.
 MAX_CONVERSATIONS = 1_000
-# Turns by whose hash conversations are sorted, so that relatives come together.
-SORTED_TURNS = 4
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 _OPEN = re.compile(r"<(\\*)\|")
@@ -121,9 +119,13 @@ def pack_conversations(conversations: DataFrame, tokenizer: str, max_tokens: int
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = (conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
              .select("conv_id", F.transform("turns", lambda t: F.struct(t["role"], t["text"])).alias("turns")))
-    keys = [F.xxhash64(F.slice("turns", 1, n + 1)).alias(f"start_{n}") for n in range(SORTED_TURNS)]
-    order = [f"start_{n}" for n in range(SORTED_TURNS)] + ["conv_id"]
-    near = whole.select("conv_id", "turns", *keys).repartitionByRange(*order).sortWithinPartitions(*order)
+    # A hash of every beginning, by which relatives of any depth come together.
+    def longer(start, turn):
+        last = F.xxhash64(F.element_at(start, -1), turn)
+        return F.array_append(start, last)
+    starts = F.aggregate("turns", F.array(F.lit(0).cast("bigint")), longer)
+    near = (whole.select("conv_id", "turns", starts.alias("starts"))
+            .repartitionByRange("starts", "conv_id").sortWithinPartitions("starts", "conv_id"))
     ddl = PACKED.format(conversations.schema["conv_id"].dataType.simpleString())
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     shared = conversations.sparkSession.sparkContext.broadcast(tokenizer)
