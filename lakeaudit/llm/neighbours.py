@@ -149,19 +149,20 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, tables:
     """``query_id, rank, vec_id, score``: for each row of ``vectors`` that
     ``queries`` selects, its ``k`` nearest others by Euclidean distance.
 
-    Nearest first, ties to the smaller id.  All vectors have one width.  A query
+    Nearest first, ties to the smaller id.  Vectors of another width than most take no
+    part.  Without queries there are no rows.  A query
     whose buckets hold fewer than ``k`` others is searched again in all buckets,
     so fewer than ``k`` rows mean that there are no more vectors.
     """
     rows = cut_lineage(usable_vectors(vectors, k + 1))
+    width = rows.select(F.mode(F.size("embedding"), True)).first()[0]
+    rows = rows.where(F.size("embedding") == width)
     index = rows.where(F.col("copy") <= k + 1)
     asked = rows.where(queries).select("vec_id", "embedding")
-    first = rows.select(F.size("embedding")).first()
-    found = None
-    if first is not None:
-        found = _ranked(index, asked, first[0], k, tables, probes)
+    found = None if width is None else _ranked(index, asked, width, k, tables, probes)
+    if found is not None:
         short = asked.join(found.where(F.col("rank") == k), F.col("query_id") == asked.vec_id, "left_anti")
-        exhaustive = _ranked(index, short, first[0], k, 1, 2 * (1 << max(1, (first[0] - 1).bit_length())))
+        exhaustive = _ranked(index, short, width, k, 1, 2 * (1 << max(1, (width - 1).bit_length())))
         if exhaustive is not None:
             again = exhaustive.select("query_id").distinct()
             found = found.join(again, "query_id", "left_anti").unionByName(exhaustive)
