@@ -50,7 +50,8 @@ NAMES = [
     ("lgpl-3.0", "lgpl", f"(?:gnu )?lgpl{_V}3(?: 0)?"),
     ("lgpl", "lgpl", "(?:gnu )?lgpl(?: licen[cs]ed?)?"),
     ("lgpl-2.1", "general public",
-     f"(?:gnu )?(?:lesser|library) general public licen[cs]e{_BY_FSF}{_V}2(?: 1| 0)?"),
+     f"(?:gnu )?lesser general public licen[cs]e{_BY_FSF}{_V}2(?: 1| 0)?"),
+    ("lgpl-2.0", "general public", f"(?:gnu )?library general public licen[cs]e{_BY_FSF}{_V}2(?: 0)?"),
     ("lgpl-3.0", "general public", f"(?:gnu )?lesser general public licen[cs]e{_BY_FSF}{_V}3(?: 0)?"),
     ("lgpl", "general public", "(?:gnu )?(?:lesser|library) general public licen[cs]e"),
     ("agpl-3.0", "agpl", f"(?:gnu )?agpl{_V}3(?: 0)?"),
@@ -265,6 +266,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     base_labels = F.coalesce(F.transform("base", lambda d: d["label"]), F.expr("cast(array() as array<string>)"))
     labels = F.coalesce(F.transform("kept", lambda d: d["label"]), F.expr("cast(array() as array<string>)"))
+    # Licence texts reserve all rights too; that alone tells of a proprietary text.
+    every = F.concat(base_labels, labels)
+    named = F.array_remove(every, "proprietary")
     ranks = F.concat(F.coalesce(F.transform("kept", lambda d: -d["rank"]), F.array().cast("array<int>")),
                      F.when(F.size("base") > 0, F.array(F.lit(50))).otherwise(F.array().cast("array<int>")))
     return seen.select(
@@ -272,5 +276,5 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.array_min(F.transform("base", lambda d: d["first"])).cast("bigint").alias("first_word"),
         F.array_max(F.transform("base", lambda d: d["first"])).cast("bigint").alias("last_word"),
         joined(base_labels).alias("base_labels"),
-        joined(F.concat(base_labels, labels)).alias("labels"),
+        joined(F.when(F.size(named) > 0, named).otherwise(every)).alias("labels"),
         (F.coalesce(F.array_max(ranks), F.lit(0)) / 100).alias("score"))
