@@ -32,6 +32,10 @@ NUMERIC_PATTERN = (
 )
 
 
+# JSON text keeps only milliseconds of times unless told otherwise.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def is_blank(text: Column) -> Column:
     """True for non-null text that is empty after a JVM trim."""
     return text.rlike(BLANK_PATTERN)
@@ -75,7 +79,7 @@ def value_key(col: Column, dt: T.DataType) -> Column:
     if isinstance(dt, T.BinaryType):
         return F.hex(col)
     if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(_maps_in_order(col, dt))
+        return F.to_json(_maps_in_order(col, dt), JSON_TIMES)
     return col.cast("string")
 
 

@@ -77,7 +77,10 @@ def partition_columns(files: DataFrame) -> DataFrame:
                      F.explode(P.partition_values(F.col("rel_path"))).alias("p")))
     return (parts.groupBy("project", "dataset_path", F.col("p.key").alias("column_name"))
             .agg(_partition_type(F.col("p.value")).alias("data_type"),
-                 F.min("p.pos").alias("pos")))
+                 F.min("p.pos").alias("pos"))
+            # Load dates are dates, even where the only one is missing.
+            .withColumn("data_type", F.when(F.col("column_name") == DATE_COLUMN, "DateType")
+                        .otherwise(F.col("data_type"))))
 
 
 def _catalog(lake_files: DataFrame, file_columns: DataFrame, date_column: str, zone: str) -> DataFrame:

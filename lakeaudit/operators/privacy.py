@@ -108,7 +108,10 @@ def singling_out_risk(df: DataFrame, person: str, columns: Sequence[str]) -> Dat
     per_person = (found.groupBy("column_set", F.when(alone, F.col("one")).alias("client"))
                   .agg(F.count("*").alias("n")))
     unique = F.col("client").isNotNull()
-    return per_person.groupBy("column_set").agg(
+    risks = per_person.groupBy("column_set").agg(
         F.sum("n").alias("combinations"),
         F.sum(F.when(unique, F.col("n")).otherwise(0)).alias("unique_combinations"),
         F.count("client").alias("exposed_clients"))
+    # Every subset has its row, also without people.
+    subsets = [(",".join(s),) for n in range(1, len(names) + 1) for s in combinations(names, n)]
+    return df.sparkSession.createDataFrame(subsets, "column_set string").join(risks, "column_set", "left").fillna(0)
