@@ -174,6 +174,8 @@ _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _GATE = ("(?i)licen[cs]e|gpl|cc[^a-z0-9]+by|cc0|creative|commons|domain|rights|gfdl|bsd|apache|"
          "[me]pl[^a-z0-9]{0,3}(?:v|version)?[^a-z0-9]{0,3}[12]|under[^a-z0-9]+(?:the[^a-z0-9]+)?mit|"
          "permission|redistribution|warranty|advertising|endorse|altered|verbatim|this[^a-z0-9]+deed|beer[^a-z0-9]+in|reproduced")
+# Never part of a text's words, which hold no control characters.
+_MARK = "\x01"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -197,39 +199,38 @@ def _spaces(text: Column) -> Column:
 
 
 def _places(text: Column, rule: Column) -> Column:
-    """Where the rule's pattern stands: first word (from 0) and word after."""
-    between = F.split(text, rule["pattern"], -1)
-    steps = F.arrays_zip(F.transform(between, _spaces).alias("gap"),
-                         F.transform(F.regexp_extract_all(text, rule["pattern"], F.lit(0)), _spaces)
-                         .alias("held"))
-    none = F.expr("cast(array() as array<struct<first:int,stop:int>>)")
-    walked = F.aggregate(
-        F.filter(steps, lambda s: s["held"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("found")),
-        lambda a, s: F.struct(
-            (a["at"] + s["gap"] + s["held"]).alias("at"),
-            F.concat(a["found"], F.array(F.struct((a["at"] + s["gap"]).alias("first"),
-                                                  (a["at"] + s["gap"] + s["held"]).alias("stop"))))
-            .alias("found")))
-    return F.transform(walked["found"], lambda p: F.struct(
-        p["first"].alias("first"), (-p["stop"]).alias("back"), (-rule["priority"]).alias("rank"),
-        rule["label"].alias("label"), rule["base"].alias("base")))
+    """Where the rule's pattern stands: first word (from 0) and word after.
+
+    A mark before each match ends up on the word before it, whose index is that of the
+    match's first word.  This takes time in proportion to the text, however many
+    matches there are."""
+    marked = F.split(F.regexp_replace(text, rule["pattern"], F.lit(f"{_MARK}$0")), " ")
+    words = F.transform(marked, lambda word, i: F.when(F.endswith(word, F.lit(_MARK)), i))
+    starts = F.filter(words, lambda i: i.isNotNull())
+    held = F.transform(F.regexp_extract_all(text, rule["pattern"], F.lit(0)), _spaces)
+    return F.when(F.rlike(text, rule["pattern"]), F.zip_with(starts, held, lambda first, n: F.struct(
+        first.alias("first"), (-first - n).alias("back"), (-rule["priority"]).alias("rank"),
+        rule["label"].alias("label"), rule["base"].alias("base")))).otherwise(F.array())
 
 
 def _kept(found: Column) -> Column:
     """Labels of the detections that no other one suppresses.
 
     In order of first word, then of length, a detection lies inside another if
-    it ends no later than the furthest one before it."""
-    start = F.struct(F.lit(0).alias("stop"), F.lit(0).alias("rank"),
+    it ends no later than the furthest one before it.  Only those of its own or a
+    higher priority count, so the furthest end is kept for each priority."""
+    start = F.struct(*[F.lit(0).alias(f"stop{p}") for p in STATEMENTS],
                      F.expr("cast(array() as array<struct<label:string,rank:int>>)").alias("labels"))
 
     def step(a: Column, d: Column) -> Column:
-        kept = (-d["back"] > a["stop"]) | (d["rank"] < a["rank"])
-        return F.when(kept, F.struct(
-            F.greatest(a["stop"], -d["back"]).alias("stop"), d["rank"].alias("rank"),
+        inside = F.lit(False)
+        for p in STATEMENTS:
+            inside |= (-d["rank"] <= p) & (-d["back"] <= a[f"stop{p}"])
+        return F.when(inside, a).otherwise(F.struct(
+            *[F.when(d["rank"] == -p, F.greatest(a[f"stop{p}"], -d["back"])).otherwise(a[f"stop{p}"]).alias(f"stop{p}")
+              for p in STATEMENTS],
             F.array_union(a["labels"], F.array(F.struct(d["label"].alias("label"), d["rank"].alias("rank"))))
-            .alias("labels"))).otherwise(a)
+            .alias("labels")))
     return F.aggregate(F.array_sort(found), start, step)["labels"]
 
 

@@ -2,7 +2,9 @@
 
 import math
 import os
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -92,6 +94,24 @@ LICENCES = {
 }
 
 
+def test_licence_phrases_equal_a_search_word_by_word(spark):
+    """Also where they overlap, repeat without end or are cut off by odd characters."""
+    draw = random.Random(3)
+    words = "gnu general public license apache mit cc by MIT License\n é\x01 by-".split(" ")
+    texts = [" ".join(draw.choices(words, k=draw.choice([0, 3, 40, 400]))) for _ in range(60)]
+    texts += [None, "mit license " * 20_000]
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs(spark, *texts)).collect()}
+    for d, text in enumerate(texts):
+        said = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+        places = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(said))
+                  if said[i:i + phrase.count(" ") + 1] == phrase.split()]
+        starts = [i for i, _ in places]
+        r = found[d]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == (
+            len(said), len(places), min(starts, default=None), max(starts, default=None),
+            ",".join(sorted({label for _, label in places})))
+
+
 def test_license_families(spark):
     found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs(spark, *LICENCES)).collect()}
     assert {t: found[i] for i, t in enumerate(LICENCES)} == LICENCES
@@ -158,6 +178,30 @@ def test_passages_are_found_anywhere_in_running_text(spark):
     assert all(f"a{d}x5 " in out[d].text and f"b{d}x5 " in out[d + 60].text for d in range(60))
 
 
+def test_no_three_sentences_stay_in_two_documents(spark):
+    """However short they are; compared with a plain search through all sentences."""
+    draw = random.Random(5)
+    pool = [" ".join(draw.choices("a an of red sea old ship sails home now".split(), k=n)) for n in [1, 2, 3, 5, 9, 12] * 5]
+    texts = [". ".join(f"only{d}x{i}" if draw.random() < 0.3 else draw.choice(pool[:14] if d % 2 else pool)
+                       for i in range(60)) + "." for d in range(40)]
+    short = "Yes. Come in! Sit."
+    texts += [f"Made up here. {short} The end of it all.", f"Another one.\n{short}\nNothing else to say."]
+
+    def runs(text):
+        words = [re.findall("[a-z0-9]+", s) for s in re.split("[.!?]", text.lower())]
+        said = [tuple(w) for w in words if w]
+        return {tuple(said[i:i + 3]) for i in range(len(said) - 2)}
+
+    def shared(found):
+        return {r for r, n in Counter(r for t in found for r in runs(t)).items() if n > 1}
+    before = shared(texts)
+    out = [r.text for r in passages.remove_repeats(docs(spark, *texts)).orderBy("doc_id").collect()]
+    # A run may newly arise where what stood between is gone.
+    assert len(before) > 20 and not before & shared(out)
+    assert sum("Sit." in t for t in out) == 1 and sum("Come in" in t for t in out) == 1
+    assert all(f"only{d}x" in t for d, t in enumerate(out[:40]))
+
+
 def test_mixture_meets_entropy_and_budget(spark):
     sources = spark.createDataFrame([("a", 900), ("b", 90), ("c", 10)], "origin string, tokens bigint")
     exponent = mixture.bisect_exponent(sources, entropy=0.9)
