@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # a mobile number prefix, e-mail, and "nom" (French for surname).
 PERSONAL_DATA_KEYWORDS = ("mobile_", "email", "nom")
 
+# Names of columns and fields whose texts name a person or lead to one.
+PERSONAL_FIELDS = ("email", "mobile_number", "telephone", "nom", "name", "firstname")
+
 
 def equals_keyword(name: Column, keywords=PERSONAL_DATA_KEYWORDS) -> Column:
     """Exact, case-sensitive match: ``email`` yes; ``Email``, ``prenom`` no."""

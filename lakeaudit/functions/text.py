@@ -36,6 +36,11 @@ NUMERIC_PATTERN = (
 JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def quoted(name: str) -> str:
+    """A column name in which dots and backticks are plain characters."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def is_blank(text: Column) -> Column:
     """True for non-null text that is empty after a JVM trim."""
     return text.rlike(BLANK_PATTERN)

@@ -7,10 +7,11 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from lakeaudit.functions import paths as P
-from lakeaudit.functions.keywords import PERSONAL_DATA_KEYWORDS, equals_keyword
-from lakeaudit.functions.text import is_blank, jvm_trim
+from lakeaudit.functions.keywords import PERSONAL_DATA_KEYWORDS, PERSONAL_FIELDS, equals_keyword
+from lakeaudit.functions.text import is_blank, jvm_trim, quoted, value_key
 from lakeaudit.operators.audit import HASHED_EMAIL_PATTERN
 from lakeaudit.operators.catalog import DATE_COLUMN
 from lakeaudit.operators.inventory import listing_entries
@@ -23,18 +24,54 @@ def hashed(value: Column) -> Column:
     return F.when(keep, value).otherwise(F.sha2(F.lower(jvm_trim(value)), 256))
 
 
-def anonymise(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``df`` with the personal ``columns`` hashed and every row flagged.
+def personal_fields(schema: StructType, names: Sequence[str] = PERSONAL_FIELDS) -> list[str]:
+    """The paths of all columns and fields with text, at any depth, that have one of
+    the ``names``, such as ``contact.email``; lists and maps are no step of a path."""
+    found = []
+    for field in schema:
+        inner = field.dataType
+        while isinstance(inner, (ArrayType, MapType)):
+            inner = inner.elementType if isinstance(inner, ArrayType) else inner.valueType
+        if isinstance(inner, StructType):
+            found += [f"{field.name}.{path}" for path in personal_fields(inner, names)]
+        elif isinstance(inner, StringType) and field.name in names:
+            found.append(field.name)
+    return found
+
+
+def _hashed_within(value: Column, kind: DataType, names: Sequence[str], personal: bool) -> Column:
+    """A value with its personal texts hashed; nulls stay at every level."""
+    if isinstance(kind, StringType):
+        return hashed(value) if personal else value
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda v: _hashed_within(v, kind.elementType, names, personal))
+    if isinstance(kind, MapType):
+        return F.transform_values(value, lambda _, v: _hashed_within(v, kind.valueType, names, personal))
+    if isinstance(kind, StructType):
+        return F.when(value.isNotNull(), F.struct(*[
+            _hashed_within(value.getField(f.name), f.dataType, names, f.name in names).alias(f.name) for f in kind]))
+    return value
+
+
+def anonymise(df: DataFrame, names: Sequence[str] = PERSONAL_FIELDS) -> DataFrame:
+    """``df`` with every text hashed that stands in a column or field, at any depth,
+    with one of the ``names``; and every row flagged, where ``df`` has these columns.
 
     ``ldm_anonymized_at`` becomes the time of the run, except on flagged rows with
     a time that had nothing left to hash.  Doing it again changes nothing.
     """
-    done = F.coalesce("ldm_anonymized", F.lit(False))
-    for c in columns:
-        done &= F.col(c).eqNullSafe(hashed(F.col(c)))
-    at = F.coalesce(F.when(done, F.col("ldm_anonymized_at")), F.current_timestamp())
-    return df.withColumns({**{c: hashed(F.col(c)) for c in columns},
-                           "ldm_anonymized": F.lit(True), "ldm_anonymized_at": at})
+    changed, same = {}, F.lit(True)
+    for field in df.schema:
+        if personal_fields(StructType([field]), names):
+            old = F.col(quoted(field.name))
+            new = changed[field.name] = _hashed_within(old, field.dataType, names, field.name in names)
+            same &= value_key(old, field.dataType).eqNullSafe(value_key(new, field.dataType))
+    if "ldm_anonymized_at" in df.columns:
+        done = same & F.coalesce("ldm_anonymized", F.lit(False)) if "ldm_anonymized" in df.columns else same
+        changed["ldm_anonymized_at"] = F.coalesce(F.when(done, F.col("ldm_anonymized_at")), F.current_timestamp())
+    if "ldm_anonymized" in df.columns:
+        changed["ldm_anonymized"] = F.lit(True)
+    return df.withColumns(changed)
 
 
 def years_before(as_of: str, years: int) -> Column:
