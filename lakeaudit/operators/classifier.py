@@ -6,12 +6,16 @@ over those can score every column of the lake without reading data:
 
 1. Label the columns of tables whose rows are available: a column holds
    personal data when most of its non-blank values look like e-mail
-   addresses, French phone numbers or SHA-256 hashes of them, or when its
-   name contains a personal-data keyword.
+   addresses, French phone numbers or SHA-256 hashes of them, when its
+   name contains a personal-data keyword, or when it is a known personal field.
 2. Describe each column by features a footer also provides: character
    trigrams of its name (hashed), its type, and the shape of its minimum and
    maximum text values.
 3. Fit a logistic regression (Spark MLlib) and score every lake column.
+   Many footers keep no text statistics and many names say nothing, so every
+   column is also learned from by its name alone and by its values alone.
+   The names of known personal fields are examples too.
+   Both classes weigh the same, although few columns hold personal data.
 
 All steps are distributed DataFrame jobs; the only driver-side work is
 fitting a model on one row per labelled column.
@@ -28,7 +32,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeaudit.functions.keywords import contains_keyword
+from lakeaudit.functions.keywords import PERSONAL_FIELDS, contains_keyword
 from lakeaudit.functions.types import type_name
 from lakeaudit.operators.catalog import dataset_footers
 from lakeaudit.operators.inventory import data_files
@@ -86,12 +90,11 @@ def labelled_columns(tables: Mapping[str, DataFrame], threshold: float = 0.5) ->
         long = (pos.select(*[F.col(f"_c{i}").cast("string").alias(f"_v{i}")
                              for i in range(len(fields))])
                 .unpivot([], [f"_v{i}" for i in range(len(fields))], "_ref", "v"))
-        freq = long.groupBy("_ref", "v").agg(F.count(F.lit(1)).alias("n"))
         t = _trimmed(F.col("v"))
         pii = t.rlike(EMAIL_PATTERN) | _phone(t) | t.rlike(HASH_PATTERN)
-        stats = freq.groupBy("_ref").agg(
-            F.sum(F.when(t != "", F.col("n")).otherwise(0)).alias("nonblank"),
-            F.sum(F.when(pii, F.col("n")).otherwise(0)).alias("pii"),
+        # One row per column leaves each task, whatever the number of values.
+        stats = long.groupBy("_ref").agg(
+            F.count_if(t != "").alias("nonblank"), F.count_if((t != "") & pii).alias("pii"),
             F.min(F.when(t != "", F.col("v"))).alias("min_value"),
             F.max(F.when(t != "", F.col("v"))).alias("max_value"))
         meta = df.sparkSession.createDataFrame(
@@ -100,19 +103,30 @@ def labelled_columns(tables: Mapping[str, DataFrame], threshold: float = 0.5) ->
         parts.append(meta.join(stats, "_ref").select(
             F.lit(name).alias("table_name"), "column_name", "data_type", "min_value", "max_value",
             ((F.col("pii") > threshold * F.col("nonblank"))
-             | contains_keyword(F.col("column_name"))).cast("double").alias("label")))
+             | contains_keyword(F.col("column_name"))
+             | F.lower("column_name").isin(*PERSONAL_FIELDS)).cast("double").alias("label")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def fit_pii_classifier(labelled: DataFrame, num_features: int = 32):
+def fit_pii_classifier(labelled: DataFrame, num_features: int = 4096):
     """A logistic-regression pipeline over name trigrams, type and value shapes."""
-    tf = HashingTF(inputCol="tokens", outputCol="name_vec", numFeatures=num_features)
+    nothing = F.lit(None).cast("string")
+    known = labelled.sparkSession.createDataFrame(
+        [(name, "StringType", 1.0) for name in PERSONAL_FIELDS], "column_name string, data_type string, label double")
+    names = labelled.select(*known.columns).unionByName(known)
+    whole = labelled.select(*names.columns, "min_value", "max_value")
+    rows = (names.withColumns({"min_value": nothing, "max_value": nothing}).unionByName(whole)
+            .unionByName(whole.withColumn("column_name", F.lit(""))))
+    positive = rows.agg(F.avg("label")).first()[0]
+    share = F.when(F.col("label") == 1, positive).otherwise(1 - positive)
+    tf = HashingTF(inputCol="tokens", outputCol="name_vec", numFeatures=num_features, binary=True)
     va = VectorAssembler(inputCols=["name_vec", *SHAPE_COLUMNS], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=[tf, va, lr]).fit(_features(labelled))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.001,
+                            standardization=False)
+    return Pipeline(stages=[tf, va, lr]).fit(_features(rows).withColumn("weight", 0.5 / share).coalesce(1))
 
 
 def lake_columns(lake_files: DataFrame, file_columns: DataFrame) -> DataFrame:

@@ -48,6 +48,12 @@ def test_classifier_learns_phone_columns_from_values(spark):
     scores = {r["column_name"]: r["score"] for r in score_columns(model, cols).collect()}
     assert scores["tel_portable"] > 0.5 > scores["order_date"]
     assert scores["contact"] > 0.5
+    # Most lakes keep no statistics of texts, so names alone have to do.
+    flagged = {"email": True, "email_hash": True, "mobile_number": True, "nom": True, "prenom": True, "name": True,
+               "telephone": True, "channel": False, "code_caisse": False, "ldm_filename": False, "entrepot": False}
+    bare = spark.createDataFrame([(n, "StringType", None, None) for n in flagged] +
+                                 [("nombre_unites", "IntegerType", "11", "98")], cols.schema)
+    assert {r.column_name: r.predicted for r in score_columns(model, bare).collect()} == flagged | {"nombre_unites": False}
 
 
 def test_profile_sensitive_lake_files_reads_chosen_files_only(spark, tmp_out):
