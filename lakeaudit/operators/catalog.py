@@ -33,6 +33,11 @@ def dataset_footers(files: DataFrame, file_columns: DataFrame) -> DataFrame:
                   .select("file_path", "project", "dataset_path", "rel_path"), "file_path"))
 
 
+def dataset_columns(files: DataFrame, file_columns: DataFrame) -> DataFrame:
+    """The columns that the footers of some data files hold, once for each dataset and type."""
+    return dataset_footers(files, file_columns).groupBy(*CATALOG_KEYS).agg(F.min("ordinal").alias("ordinal"))
+
+
 def _load_dates(foot: DataFrame, date_column: str):
     """Per footer row: the load date it evidences as a date (``_d``) or as
     text (``_t``).  A row's file directory counts when the file holds rows;
@@ -125,8 +130,7 @@ def schema_catalog(lake_files: DataFrame, file_columns: DataFrame,
     a zone belong to no dataset and are not catalogued.
     """
     if not with_partitions:
-        return (dataset_footers(data_files(lake_files, zone), file_columns)
-                .groupBy(*CATALOG_KEYS).agg(F.min("ordinal").alias("ordinal")))
+        return dataset_columns(data_files(lake_files, zone), file_columns)
     return _catalog(lake_files, file_columns, DATE_COLUMN, zone).drop("last_process_date")
 
 
@@ -162,7 +166,7 @@ def manifest_projects(roots: DataFrame, zone: str = "clean", distinct: bool = Tr
     """Manifest lines naming a ``/projects/<p>/data/<zone>`` root: ``(root, project)``."""
     r = P.clean_root(F.col("root"))
     out = (roots.select(r.alias("root"))
-           .where(F.col("root").rlike(rf"^/projects/[^/]+/data/{zone}$"))
+           .where(F.col("root").rlike(rf"^/projects/[^/]+/data/\Q{zone}\E$"))
            .select("root", P.project_of(F.col("root")).alias("project")))
     return out.distinct() if distinct else out
 
@@ -177,7 +181,7 @@ def combine_catalogs(roots: DataFrame, lake_files: DataFrame,
 
 
 def lake_catalog_errors(roots: DataFrame, lake_files: DataFrame,
-                        file_columns: DataFrame) -> DataFrame:
+                        file_columns: DataFrame, zone: str = "clean") -> DataFrame:
     """What the lake catalog cannot read: ``missing_root`` rows for manifest
     roots with no listed file below them, ``unreadable_file`` rows for data
     files without footer rows."""
@@ -185,12 +189,12 @@ def lake_catalog_errors(roots: DataFrame, lake_files: DataFrame,
                     .select(F.regexp_extract(P.strip_authority(F.col("file_path")),
                                              r"^(/projects/[^/]+/data/[^/]+)/", 1).alias("root"))
                     .distinct())
-    missing = (manifest_projects(roots)
+    missing = (manifest_projects(roots, zone)
                .join(listed_roots, "root", "left_anti")
                .select(F.lit("missing_root").alias("kind"), "project",
                        F.lit(None).cast("string").alias("file_path")))
     readable = footer_files(file_columns).select("file_path")
-    unreadable = (data_files(lake_files).join(readable, "file_path", "left_anti")
+    unreadable = (data_files(lake_files, zone).join(readable, "file_path", "left_anti")
                   .select(F.lit("unreadable_file").alias("kind"), "project", "file_path"))
     return missing.unionByName(unreadable)
 
