@@ -107,6 +107,62 @@ NAMES = [
     ("public-domain", "domain", "public domain"),
     ("unlicense", "unlicense", "unlicense"),
     ("proprietary", "rights", "all rights reserved"),
+    ("afl-3.0", "academic free", f"academic free licen[cs]e(?:{_V}3(?: 0)?)?"),
+    ("osl-3.0", "open software", f"open software licen[cs]e(?:{_V}3(?: 0)?)?"),
+    ("ecl-2.0", "educational community", f"educational community licen[cs]e(?:{_V}2(?: 0)?)?"),
+    ("ms-pl", "microsoft public", "microsoft public licen[cs]e"),
+    ("ms-rl", "microsoft reciprocal", "microsoft reciprocal licen[cs]e"),
+    ("artistic-1.0", "artistic", f"artistic licen[cs]e{_V}1(?: 0)?"),
+    ("cecill", "cecill", "(?:cecill(?: free software)? licen[cs]e|licence cecill)"),
+    ("cecill-b", "cecill b", "(?:cecill b(?: free software)? licen[cs]e|licence cecill b)"),
+    ("cecill-c", "cecill c", "(?:cecill c(?: free software)? licen[cs]e|licence cecill c)"),
+    ("ncsa", "illinois", "university of illinois(?: ncsa)?(?: open source)? licen[cs]e"),
+    ("openssl", "openssl", "openssl licen[cs]e"),
+    ("ruby", "ruby", "ruby(?: s)? licen[cs]e"),
+    ("vim", "vim", "vim licen[cs]e"),
+    ("tcl", "tcl", "tcl(?: tk)? licen[cs]e"),
+    ("zpl-2.1", "zope", f"zope public licen[cs]e(?:{_V}2 1)?"),
+    ("sleepycat", "sleepycat", "sleepycat licen[cs]e"),
+    ("ipl-1.0", "ibm public", "ibm public licen[cs]e"),
+    ("cpl-1.0", "common public", "common public licen[cs]e"),
+    ("cpal-1.0", "common public attribution", "common public attribution licen[cs]e"),
+    ("npl-1.1", "netscape", "netscape public licen[cs]e"),
+    ("spl-1.0", "sun public", "sun public licen[cs]e"),
+    ("rpl-1.5", "reciprocal public", "reciprocal public licen[cs]e"),
+    ("qpl-1.0", "q public", "q public licen[cs]e"),
+    ("apsl-2.0", "apple public", "apple public source licen[cs]e"),
+    ("lppl-1.3c", "latex project", "latex project public licen[cs]e"),
+    ("w3c", "w3c", "w3c software(?: notice and)? licen[cs]e"),
+    ("unicode", "unicode", "unicode(?: data files and software)? licen[cs]e"),
+    ("icu", "icu", "icu licen[cs]e"),
+    ("curl", "curl", "curl licen[cs]e"),
+    ("libpng", "libpng", "libpng licen[cs]e"),
+    ("ftl", "freetype", "freetype(?: project)? licen[cs]e"),
+    ("ijg", "jpeg", "independent jpeg group licen[cs]e"),
+    ("imagemagick", "imagemagick", "imagemagick licen[cs]e"),
+    ("ubuntu-font", "ubuntu font", "ubuntu font licen[cs]e"),
+    ("upl-1.0", "universal permissive", "universal permissive licen[cs]e"),
+    ("mulanpsl-2.0", "mulan", "mulan permissive software licen[cs]e"),
+    ("blueoak-1.0.0", "blue oak", "blue oak model licen[cs]e"),
+    ("wtfpl", "what the fuck", "do what the fuck you want to public licen[cs]e"),
+    ("sspl-1.0", "server side", "server side public licen[cs]e"),
+    ("busl-1.1", "business source", "business source licen[cs]e"),
+    ("elastic-2.0", "elastic", "elastic licen[cs]e"),
+    ("polyform-noncommercial", "polyform", "polyform noncommercial licen[cs]e"),
+    ("openrail", "openrail", "(?:creativeml |bigscience )?openrail(?: m)? licen[cs]e"),
+    ("cdla-permissive", "community data", "community data licen[cs]e agreement permissive"),
+    ("cdla-sharing", "community data", "community data licen[cs]e agreement sharing"),
+    ("pddl", "dedication and licen", "(?:open data commons )?public domain dedication and licen[cs]e"),
+    ("etalab", "licence ouverte", "licence ouverte(?: open licence)?(?: etalab)?"),
+    ("dl-de-by", "datenlizenz", "datenlizenz deutschland namensnennung"),
+    ("dl-de-zero", "datenlizenz", "datenlizenz deutschland zero"),
+    ("free-art", "art", "(?:free art licen[cs]e|licence art libre)"),
+    ("gpl", "licence publique", "licence publique générale gnu"),
+    ("gpl", "licencia pública", "licencia pública general(?: de)? gnu"),
+    ("gpl", "gnu", "gnu gpl lizenz"),
+    ("apache", "apache", "apache lizenz"),
+    ("bsd", "bsd", "bsd lizenz"),
+    ("cc", "creative", "(?:creative commons lizenz|(?:licence|licencia|licenza) creative commons)"),
 ]
 
 _GRANT = "permission to use copy modify and(?: or)? distribute this software"
@@ -157,6 +213,98 @@ SENTENCES = [
     *((f"cc-{kind}", "creativecommons org", f"creativecommons org licenses {kind.replace('-', ' ')} [1-4] [05]")
       for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
     ("cc0", "creativecommons org", "creativecommons org publicdomain zero 1 0"),
+    # Titles with their dates.
+    ("gpl-1.0", "february 1989", "gnu general public license version 1 february 1989"),
+    ("gpl-2.0", "june 1991", "gnu general public license version 2 june 1991"),
+    ("gpl-3.0", "29 june 2007", "gnu general public license version 3 29 june 2007"),
+    ("lgpl-2.0", "june 1991", "gnu library general public license version 2 june 1991"),
+    ("lgpl-2.1", "february 1999", "gnu lesser general public license version 2 1 february 1999"),
+    ("lgpl-3.0", "29 june 2007", "gnu lesser general public license version 3 29 june 2007"),
+    ("agpl-3.0", "19 november 2007", "gnu affero general public license version 3 19 november 2007"),
+    ("apache-2.0", "january 2004", "apache license version 2 0 january 2004"),
+    ("wtfpl", "december 2004", "do what the fuck you want to public license version 2 december 2004"),
+    ("ofl-1.1", "26 february 2007", "sil open font license version 1 1 26 february 2007"),
+    # Notices at the top of files.
+    ("gpl", "this program is free software", "this program is free software you can redistribute it and or modify it "
+     "under the terms of the gnu general public license"),
+    ("lgpl", "this library is free software", "this library is free software you can redistribute it and or modify it "
+     "under the terms of the gnu (?:lesser|library) general public license"),
+    ("agpl", "this program is free software", "this program is free software you can redistribute it and or modify it "
+     "under the terms of the gnu affero general public license"),
+    ("gfdl", "modify this document", "permission is granted to copy distribute and or modify this document under the "
+     "terms of the gnu free documentation license"),
+    ("apache-2.0", "agreed to in writing", "unless required by applicable law or agreed to in writing software "
+     "distributed under the license is distributed on an as is basis without warranties or conditions of any kind"),
+    ("apache-2.0", "contributor license agreements", "licensed to the apache software foundation asf under one or "
+     "more contributor license agreements"),
+    ("apache", "apache software foundation", "this product includes software developed (?:at|by) the apache software "
+     "foundation"),
+    ("mpl-2.0", "source code form", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1.1", "contents of this file", "the contents of this file are subject to the mozilla public license "
+     "version 1 1"),
+    ("npl-1.1", "contents of this file", "the contents of this file are subject to the netscape public license"),
+    ("cddl-1.0", "contents of this file", "the contents of this file are subject to the terms of the common "
+     "development and distribution license"),
+    ("bsd", "bsd style", "use of this source code is governed by a bsd style license"),
+    ("mit", "mit style", "use of this source code is governed by an mit style license"),
+    ("perl", "same terms as perl", "the same terms as perl(?: 5)? itself"),
+    ("ofl-1.1", "this font software", "this font software is licensed under the sil open font license"),
+    ("proprietary", "trade secret", "contains? (?:confidential|proprietary)(?: information)? and trade secrets? "
+     ".{0,40}all rights reserved"),
+    ("proprietary", "prior written permission", "without the prior written permission of the (?:publisher|author|"
+     "copyright (?:holder|owner))"),
+    # Sentences that only one licence has.
+    ("gpl", "take away your freedom", "the licenses for most software are designed to take away your freedom to share "
+     "and change it"),
+    ("gpl-3.0", "free copyleft license", "the gnu general public license is a free copyleft license for software and "
+     "other kinds of works"),
+    ("agpl-3.0", "free copyleft license", "the gnu affero general public license is a free copyleft license for "
+     "software and other kinds of works"),
+    ("apache-2.0", "each contributor hereby grants", "each contributor hereby grants to you a perpetual worldwide non "
+     "exclusive no charge royalty free irrevocable copyright license"),
+    ("mpl-2.0", "secondary licenses", "incompatible with secondary licenses"),
+    ("epl", "accompanying program", "the accompanying program is provided under the terms of this eclipse public "
+     "license"),
+    ("ms-pl", "accompanying software", "this license governs use of the accompanying software if you use the software "
+     "you accept this license"),
+    ("json", "good not evil", "the software shall be used for good not evil"),
+    ("bsd-3-clause", "endorse or promote", "neither the name of .{1,80} nor the names of its contributors may be used "
+     "to endorse or promote products"),
+    ("apache-1.1", "nor may apache", "may not be called apache nor may apache appear in their name"),
+    ("openssl", "openssl toolkit", "this product includes software developed by the openssl project for use in the "
+     "openssl toolkit"),
+    ("upl-1.0", "larger works", "any person obtaining a copy of this software associated documentation and or data "
+     "collectively the software free of charge and under any and all copyright rights .{0,200}larger works"),
+    ("ofl-1.1", "sold by itself", "neither the font software nor any of its individual components in original or "
+     "modified versions may be sold by itself"),
+    ("cc", "creative commons public license", "provided under the terms of this creative commons public license"),
+    ("cc", "some rights reserved", "some rights reserved"),
+    ("cc0", "neighboring rights", "has waived all copyright and related or neighboring rights"),
+    ("cc0", "no rights reserved", "no rights reserved"),
+    ("public-domain", "disclaims copyright", "the author disclaims copyright to this source code"),
+    ("public-domain", "into the public domain", "(?:i|we|the authors?) hereby (?:place|release) .{1,80} into the public "
+     "domain"),
+    # Addresses of licence texts.
+    ("bsd-2-clause", "opensource org", "opensource org licenses? bsd 2 clause"),
+    ("bsd-3-clause", "opensource org", "opensource org licenses? bsd 3 clause"),
+    ("isc", "opensource org", "opensource org licenses? isc"),
+    ("apache-2.0", "opensource org", "opensource org licenses? apache 2 0"),
+    ("gfdl", "gnu org", "gnu org licenses fdl"),
+    ("mpl-2.0", "mozilla org", "mozilla org mpl 2 0"),
+    ("mpl-1.1", "mozilla org", "mozilla org mpl mpl 1 1"),
+    ("epl-1.0", "eclipse org", "eclipse org legal epl v10"),
+    ("epl-2.0", "eclipse org", "eclipse org legal epl (?:2 0|v20)"),
+    ("boost-1.0", "boost org", "boost org license 1 0"),
+    ("odbl", "opendatacommons org", "opendatacommons org licenses odbl"),
+    ("odc-by", "opendatacommons org", "opendatacommons org licenses by"),
+    ("pddl", "opendatacommons org", "opendatacommons org licenses pddl"),
+    # Statements in other languages, where "mit" alone may be a common word.
+    ("mit", "licence mit", "(?:sous|la) licence mit"),
+    ("mit", "licencia mit", "(?:bajo|la) licencia mit"),
+    ("mit", "mit lizenz", "unter der mit lizenz"),
+    ("proprietary", "tous droits réservés", "tous droits réservés"),
+    ("proprietary", "todos los derechos reservados", "todos los derechos reservados"),
+    ("proprietary", "alle rechte vorbehalten", "alle rechte vorbehalten"),
 ]
 
 # Ways in which a text states its licence, the most telling first.
@@ -171,9 +319,11 @@ STATEMENTS = {
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_GATE = ("(?i)licen[cs]e|gpl|cc[^a-z0-9]+by|cc0|creative|commons|domain|rights|gfdl|bsd|apache|"
+_GATE = ("(?i)li[cz]en[csz]|gpl|cc[^a-z0-9]+by|cc0|creative|commons|domain|rights|gfdl|bsd|apache|"
          "[me]pl[^a-z0-9]{0,3}(?:v|version)?[^a-z0-9]{0,3}[12]|under[^a-z0-9]+(?:the[^a-z0-9]+)?mit|"
-         "permission|redistribution|warranty|advertising|endorse|altered|verbatim|this[^a-z0-9]+deed|beer[^a-z0-9]+in|reproduced")
+         "permission|redistribution|warranty|advertising|endorse|altered|verbatim|this[^a-z0-9]+deed|beer[^a-z0-9]+in|reproduced|"
+         "openssl|not[^a-z0-9]+evil|font[^a-z0-9]+software|disclaims|larger[^a-z0-9]+works|same[^a-z0-9]+terms|"
+         "droits|derechos|rechte[^a-z0-9]+vorbehalten")
 # Never part of a text's words, which hold no control characters.
 _MARK = "\x01"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

@@ -91,6 +91,18 @@ LICENCES = {
     "granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
     "Permission to use the pool with or without fee": "",
     "Altered source versions must be plainly marked as such": "zlib", "altered doors must be plainly marked": "",
+    "Academic Free License v3.0": "afl-3.0", "an academic, free of licences": "", "licence CeCILL-B": "cecill-b",
+    "Microsoft Public License": "ms-pl", "Microsoft's public licence plates": "", "Common Public License": "cpl-1.0",
+    "Server Side Public License": "sspl-1.0", "Community Data License Agreement - Permissive": "cdla-permissive",
+    "Datenlizenz Deutschland - Namensnennung 2.0": "dl-de-by", "Unter der MIT-Lizenz": "mit", "mit Lizenz": "",
+    "sous licence MIT": "mit", "bajo licencia Creative Commons": "cc", "Tous droits réservés.": "proprietary",
+    "the same terms as Perl itself": "perl", "the same terms as before": "", "Some rights reserved": "cc",
+    "The Software shall be used for Good, not Evil.": "json", "good, not evil": "", "he knows his rights": "",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+    "Public License": "gpl", "This library is free software; you can redistribute it and/or modify it under the terms "
+    "of the GNU Lesser General Public License": "lgpl", "Unless required by applicable law or agreed to in writing, "
+    "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF "
+    "ANY KIND": "apache-2.0", "Unless required by applicable law, the pool is closed": "",
 }
 
 
