@@ -26,7 +26,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take repeated passages out of the texts and bring their length up to date."""
+    """Take repeated passages out of the texts and bring their length up to date.
+    A null text has no length."""
     cleaned = passages.remove_repeats(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast(cleaned.schema["n_chars"].dataType))
 
