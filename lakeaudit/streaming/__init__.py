@@ -2,8 +2,7 @@
 profiles current as listing, footer or data rows arrive.
 
 Each job is one streaming query with a checkpoint, whose ``foreachBatch``
-updates stored tables (``lakeaudit.sinks.versioned``).  Version ``n`` of a
-stored table is always derived from the last version before ``n``, so a
-micro-batch replayed after a failure or restart rewrites the same result:
+writes to logs with a folder per batch (``lakeaudit.sinks.batch_log``).  A
+micro-batch replayed after a failure or restart rewrites its own folders, so
 rows are never lost or counted twice.
 """

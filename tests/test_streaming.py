@@ -67,3 +67,16 @@ def test_sensitive_alerts_once(spark, tmp_out):
     assert set(alerts) == {r["file_path"] for r in log.collect()}
     assert not any("_temporary" in p for p in alerts)
     assert ["email", "mobile_number"] in alerts.values()
+
+
+def test_later_batches_leave_earlier_files_alone(spark, tmp_out):
+    lf, fc = lake(spark)
+    _write_parts(lf, f"{tmp_out}/l", 3)
+    _write_parts(fc, f"{tmp_out}/f", 1)
+    found = {**S.CATALOG, "files": (lambda listing, _: listing.select("file_path").distinct(), lambda rows: rows)}
+    S.maintain_lake_tables(_stream(spark, f"{tmp_out}/l", lf.schema), _stream(spark, f"{tmp_out}/f", fc.schema),
+                           f"{tmp_out}/st", f"{tmp_out}/ck", found).awaitTermination()
+    files = S.read_state(spark, f"{tmp_out}/st", "files", found)
+    assert files.count() == lf.select("file_path").distinct().count()
+    assert sorted(S.read_state(spark, f"{tmp_out}/st", "catalog").collect()) == \
+        sorted(S.streaming_catalog_table(lf, fc).collect())
