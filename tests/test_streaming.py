@@ -80,3 +80,20 @@ def test_later_batches_leave_earlier_files_alone(spark, tmp_out):
     assert files.count() == lf.select("file_path").distinct().count()
     assert sorted(S.read_state(spark, f"{tmp_out}/st", "catalog").collect()) == \
         sorted(S.streaming_catalog_table(lf, fc).collect())
+
+
+def test_freshness_whichever_stream_is_ahead(spark, tmp_out):
+    """The latest load of a dataset stays, also if an older one arrives after it."""
+    lf, fc = lake(spark)
+    day = F.regexp_extract("file_path", "ldm_process_date=([^/]*)", 1)
+    for table, name in ((lf.orderBy(day.desc()), "l"), (fc.orderBy(day), "f")):
+        rows = table.collect()
+        for i in range(3):
+            spark.createDataFrame(rows[i::3] if name == "f" else rows[i * len(rows) // 3:(i + 1) * len(rows) // 3],
+                                  table.schema).coalesce(1).write.parquet(f"{tmp_out}/{name}/part={i}")
+    S.maintain_lake_tables(_stream(spark, f"{tmp_out}/l", lf.schema), _stream(spark, f"{tmp_out}/f", fc.schema),
+                           f"{tmp_out}/st", f"{tmp_out}/ck", S.FRESHNESS).awaitTermination()
+    got = S.read_state(spark, f"{tmp_out}/st", "freshness").collect()
+    assert len(got) > 1 and sorted(got, key=str) == sorted(S.streaming_freshness_table(lf, fc).collect(), key=str)
+    # One row for each dataset and batch that touched it is all that is kept of the dates.
+    assert spark.read.parquet(f"{tmp_out}/st/freshness").select("batch").distinct().count() == 3
