@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from lakeaudit.jobs import _stream_table
 from lakeaudit.operators.profile import profile
 from lakeaudit.streaming import lake as S
 from lakeaudit.streaming.profile import read_stream_profile, stream_profile
@@ -97,3 +98,13 @@ def test_freshness_whichever_stream_is_ahead(spark, tmp_out):
     assert len(got) > 1 and sorted(got, key=str) == sorted(S.streaming_freshness_table(lf, fc).collect(), key=str)
     # One row for each dataset and batch that touched it is all that is kept of the dates.
     assert spark.read.parquet(f"{tmp_out}/st/freshness").select("batch").distinct().count() == 3
+
+
+def test_small_files_share_a_batch(spark, tmp_out):
+    spark.range(50).repartition(5).write.parquet(f"{tmp_out}/numbers.parquet")
+    for size, batches in ((1 << 20, 1), (1, 5)):
+        seen = []
+        (_stream_table(spark, tmp_out, "numbers", size).writeStream.trigger(availableNow=True)
+         .option("checkpointLocation", f"{tmp_out}/ck{size}")
+         .foreachBatch(lambda batch, _: seen.append(batch.count())).start().awaitTermination())
+        assert len(seen) == batches and sum(seen) == 50
