@@ -108,3 +108,20 @@ def test_small_files_share_a_batch(spark, tmp_out):
          .option("checkpointLocation", f"{tmp_out}/ck{size}")
          .foreachBatch(lambda batch, _: seen.append(batch.count())).start().awaitTermination())
         assert len(seen) == batches and sum(seen) == 50
+
+
+def test_a_batch_reads_the_streams_once(spark, tmp_out):
+    lf, fc = lake(spark)
+    lf.write.parquet(f"{tmp_out}/l/part=0")
+    fc.write.parquet(f"{tmp_out}/f/part=0")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(path):
+        reads.add(1)
+        return path
+
+    path = F.udf(counted, "string").asNondeterministic()("file_path")
+    streams = [_stream(spark, f"{tmp_out}/{name}", table.schema, 100).withColumn("file_path", path)
+               for name, table in (("l", lf), ("f", fc))]
+    S.maintain_lake_tables(*streams, f"{tmp_out}/st", f"{tmp_out}/ck", S.FRESHNESS).awaitTermination()
+    assert reads.value == lf.count() + fc.count()
