@@ -110,6 +110,19 @@ def test_small_files_share_a_batch(spark, tmp_out):
         assert len(seen) == batches and sum(seen) == 50
 
 
+def test_large_files_share_a_batch(spark, tmp_out):
+    spark.range(5).coalesce(1).write.parquet(f"{tmp_out}/numbers.parquet")
+    for name in ("x", "y"):
+        # Made up for the test: nothing but a size, as the batches are not read.
+        with open(f"{tmp_out}/numbers.parquet/{name}.parquet", "wb") as f:
+            f.truncate(100 << 20)
+    seen = []
+    (_stream_table(spark, tmp_out, "numbers").writeStream.trigger(availableNow=True)
+     .option("checkpointLocation", f"{tmp_out}/ck")
+     .foreachBatch(lambda _, batch_id: seen.append(batch_id)).start().awaitTermination())
+    assert seen == [0]
+
+
 def test_a_batch_reads_the_streams_once(spark, tmp_out):
     lf, fc = lake(spark)
     lf.write.parquet(f"{tmp_out}/l/part=0")
